@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.plans import demography, extremes, prices, shop
+from pricepulse.plans import demography, extremes, prices, quality, shop
 from pricepulse.sources import Tables
 
 
@@ -287,3 +287,16 @@ def shop_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good shop lines whose key has no partner."""
     t = _tables(spark, tables_dir)
     return shop.shop_unmatched_lines(t.shop_price_lines, t.shop_product_lines)
+
+
+# -- input quality ------------------------------------------------------------------
+
+def city_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City names that stand for more than one city id."""
+    return quality.city_name_collisions(_tables(spark, tables_dir).cities)
+
+
+def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null, unreadable, dangling and repeated rows of prices and users."""
+    t = _tables(spark, tables_dir)
+    return quality.input_quality_report(t.prices, t.cities, t.products, t.users, t.city_bridge)

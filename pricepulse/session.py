@@ -41,10 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     an explicit target put their files below this folder, which on a cluster
     must be on a file system every executor can reach (HDFS, S3, ...).
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
