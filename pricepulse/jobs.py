@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.plans import demography, extremes, prices, quality, shop
+from pricepulse.plans import demography, extremes, pipeline, prices, quality, shop
+from pricepulse.plans.pipeline import ReportInputs
+from pricepulse.session import fresh_folder
 from pricepulse.sources import Tables
 
 
@@ -260,15 +262,21 @@ def shop_tagged_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shop_join_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key join of the good shop lines."""
+    """Key join of the good shop lines, written as one tab file; bad lines set aside."""
     t = _tables(spark, tables_dir)
-    return shop.shop_join_lenient(t.shop_price_lines, t.shop_product_lines)
+    return shop.run_shop_join(spark, t.shop_price_lines, t.shop_product_lines,
+                              fresh_folder(spark, "shop-join"), strict=False)
 
 
 def shop_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict key join: fails with :class:`~pricepulse.plans.shop.BadLinesError` on a bad line."""
+    """Strict key join written as one tab file.
+
+    Raises :class:`~pricepulse.plans.shop.BadLinesError` (writing nothing)
+    when either file holds a malformed line, header lines included.
+    """
     t = _tables(spark, tables_dir)
-    return shop.shop_join(t.shop_price_lines, t.shop_product_lines)
+    return shop.run_shop_join(spark, t.shop_price_lines, t.shop_product_lines,
+                              fresh_folder(spark, "shop-join"), strict=True)
 
 
 def shop_join_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,3 +308,24 @@ def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null, unreadable, dangling and repeated rows of prices and users."""
     t = _tables(spark, tables_dir)
     return quality.input_quality_report(t.prices, t.cities, t.products, t.users, t.city_bridge)
+
+
+# -- report pipeline -------------------------------------------------------------------
+
+def report_inputs(t: Tables) -> ReportInputs:
+    """The six report inputs of a table folder."""
+    return ReportInputs(prices=t.prices, watchlist=t.watchlist, cities=t.cities,
+                        city_bridge=t.city_bridge, users=t.users, products=t.products)
+
+
+def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all three reports to a new folder; one row per report with its row count."""
+    t = _tables(spark, tables_dir)
+    summary = pipeline.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"))
+    return summary.select("report", "row_count")
+
+
+def run_reports_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The restartable run into a new folder: reports are reused only when finished."""
+    t = _tables(spark, tables_dir)
+    return pipeline.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"), reuse=True)

@@ -1,0 +1,90 @@
+"""The three saved reports as one Spark application, with restart.
+
+The reports are chained: the price statistics give the thresholds of the
+city demographics, whose extremes select the cities of the price
+extremes.  Each report is written as one headered semicolon file; the next
+report reads the saved file back, so it uses exactly the rounded values
+that were written and the earlier report is never recomputed inside a
+later plan.
+
+A report folder counts as finished only with its ``_SUCCESS`` marker,
+which Spark writes after all rows are committed.  On restart a finished
+report is reused only if every earlier report was reused as well;
+everything from the first unfinished report on is recomputed.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pricepulse import AS_OF_DAY
+from pricepulse.plans import demography, extremes, prices
+from pricepulse.schemas import REPORTS
+from pricepulse.sources import is_complete, read_report, write_report
+
+REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
+
+def write_order(name: str) -> list[F.Column] | None:
+    """Row order of a saved report: by product, by descending resident count, or none."""
+    if name == "price_stats":
+        return [F.col("product_id")]
+    if name == "city_demographics":
+        return [F.col("user_cnt").desc(), F.col("city")]
+    return None
+
+
+@dataclass
+class ReportInputs:
+    """The six input tables of the reports."""
+
+    prices: DataFrame
+    watchlist: DataFrame
+    cities: DataFrame
+    city_bridge: DataFrame
+    users: DataFrame
+    products: DataFrame
+
+
+def _build(name: str, inputs: ReportInputs, earlier: dict[str, DataFrame], as_of_day: int) -> DataFrame:
+    if name == "price_stats":
+        return prices.price_stats(inputs.prices, inputs.watchlist)
+    if name == "city_demographics":
+        above = prices.above_mean_prices(inputs.prices, earlier["price_stats"], inputs.watchlist)
+        qualifying = prices.above_mean_cities(above)
+        return demography.city_demographics(qualifying, inputs.cities, inputs.city_bridge,
+                                            inputs.users, as_of_day)
+    return extremes.city_price_extremes(earlier["city_demographics"], inputs.cities,
+                                        inputs.prices, inputs.products)
+
+
+def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse: bool = False,
+                as_of_day: int = AS_OF_DAY) -> DataFrame:
+    """Write the three reports below ``out_dir`` and describe what was done.
+
+    Returns one row per report: ``report``, ``action`` ('reused' or
+    'recomputed') and ``row_count`` of the report now at its target.
+    With ``reuse`` false every report is recomputed and replaced.
+    """
+    out_dir = out_dir.rstrip("/")
+    earlier: dict[str, DataFrame] = {}
+    actions: dict[str, str] = {}
+    still_reusing = reuse
+    for name in REPORT_ORDER:
+        path = f"{out_dir}/{name}"
+        if still_reusing and is_complete(spark, path):
+            actions[name] = "reused"
+        else:
+            still_reusing = False
+            write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name))
+            actions[name] = "recomputed"
+        earlier[name] = read_report(spark, path, REPORTS[name])
+    summaries = [
+        earlier[name].agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("report"), F.lit(actions[name]).alias("action"), "row_count")
+        for name in REPORT_ORDER
+    ]
+    return reduce(DataFrame.unionByName, summaries)
