@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepulse.plans import demography, extremes, pipeline, prices, quality, shop
+from pricepulse import streaming
 from pricepulse.plans.pipeline import ReportInputs
 from pricepulse.session import fresh_folder
 from pricepulse.sources import Tables
@@ -329,3 +330,58 @@ def run_reports_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restartable run into a new folder: reports are reused only when finished."""
     t = _tables(spark, tables_dir)
     return pipeline.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"), reuse=True)
+
+
+# -- streaming ---------------------------------------------------------------------------------
+
+def _arrivals(tables_dir: str, name: str) -> str:
+    """Files of table ``name`` arriving in ``tables_dir``: ``name.parquet`` and any ``name*.parquet``."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = fresh_folder(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def streaming_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched-product statistics kept current over the streamed price files."""
+    t = _tables(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "stream-price-stats")
+    return streaming.price_stats_stream(spark, _arrivals(tables_dir, "prices"), t.watchlist, out, checkpoint)
+
+
+def streaming_city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City demography kept current over the streamed profile files."""
+    t = _tables(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "stream-demographics")
+    return streaming.city_demographics_stream(spark, _arrivals(tables_dir, "users"), qualifying_cities(t),
+                                              t.cities, t.city_bridge, out, checkpoint)
+
+
+def streaming_shop_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed shop price lines joined with the product lines."""
+    t = _tables(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "stream-shop-join")
+    return streaming.shop_join_stream(spark, _arrivals(tables_dir, "shop_price_lines"),
+                                      t.shop_product_lines, out, checkpoint)
+
+
+def streaming_user_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct profile rows of the streamed profile files."""
+    out, checkpoint = _stream_dirs(spark, "stream-user-dedup")
+    return streaming.user_dedup(spark, _arrivals(tables_dir, "users"), out, checkpoint)
+
+
+def streaming_registrations_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct registrations per UTC day over the streamed profile files."""
+    out, checkpoint = _stream_dirs(spark, "stream-registrations")
+    return streaming.registrations_daily(spark, _arrivals(tables_dir, "users"), out, checkpoint)
+
+
+def streaming_above_mean_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for streamed price rows above their product's mean."""
+    t = _tables(spark, tables_dir)
+    out, checkpoint = _stream_dirs(spark, "stream-alerts")
+    stats = prices.price_stats(t.prices, t.watchlist)
+    return streaming.above_mean_alerts(spark, _arrivals(tables_dir, "prices"), stats, t.watchlist, out, checkpoint)

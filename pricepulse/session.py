@@ -14,6 +14,10 @@ RECOMMENDED_CONF = {
     # share of the rows) instead of letting one task take all of it.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (seen rows, per-user first registrations) can grow with
+    # the data; RocksDB keeps it on local disk instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
