@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.plans import demography, extremes, pipeline, prices, quality, shop
+from pricepulse.plans import demography, extremes, models, pipeline, prices, quality, shop
 from pricepulse import streaming
 from pricepulse.plans.pipeline import ReportInputs
 from pricepulse.session import fresh_folder
@@ -385,3 +385,32 @@ def streaming_above_mean_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     out, checkpoint = _stream_dirs(spark, "stream-alerts")
     stats = prices.price_stats(t.prices, t.watchlist)
     return streaming.above_mean_alerts(spark, _arrivals(tables_dir, "prices"), stats, t.watchlist, out, checkpoint)
+
+
+# -- graphs and models -----------------------------------------------------------------------
+
+def location_city_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosswalk components: which locations and cities cannot be reported apart."""
+    return models.location_city_components(_tables(spark, tables_dir).city_bridge)
+
+
+def price_outlier_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched-product statistics after repeated three-sigma trimming."""
+    t = _tables(spark, tables_dir)
+    return models.price_outlier_trim(t.prices, t.watchlist)
+
+
+def price_level_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City price levels from a log-scale city + product effects model."""
+    return models.price_level_model(_tables(spark, tables_dir).prices)
+
+
+def price_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted prices for city/product pairs never observed together."""
+    return models.price_imputation(_tables(spark, tables_dir).prices)
+
+
+def city_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means groups of cities with similar price profiles."""
+    t = _tables(spark, tables_dir)
+    return models.city_price_clusters(t.prices, t.cities)

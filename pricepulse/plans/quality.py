@@ -20,10 +20,12 @@ from pricepulse.functions import parse_price
 from pricepulse.operators import bounded_broadcast
 
 
-@F.pandas_udf(StringType())
-def name_key(names: pd.Series) -> pd.Series:
-    """Comparison key of a name: Unicode NFC form, outer white space removed, lower case."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+def name_key(names):
+    """Column of comparison keys: Unicode NFC form, outer white space removed, lower case."""
+    def keys(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
+    # Built per call so the function travels to the Python workers by value.
+    return F.pandas_udf(keys, StringType())(names)
 
 
 def city_name_collisions(cities: DataFrame) -> DataFrame:
