@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepulse.plans import demography, extremes, models, pipeline, prices, quality, shop
 from pricepulse import streaming
 from pricepulse.plans.pipeline import ReportInputs
-from pricepulse.session import fresh_folder
+from pricepulse.session import checkpoint_root, fresh_folder
 from pricepulse.sources import Tables
 
 
@@ -24,9 +24,13 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def qualifying_cities(t: Tables) -> DataFrame:
-    """Distinct price-city ids where a watched product is above its mean."""
-    stats = prices.price_stats(t.prices, t.watchlist)
-    return prices.above_mean_cities(prices.above_mean_prices(t.prices, stats, t.watchlist))
+    """Distinct price-city ids where a watched product is above its mean.
+
+    The statistics and the test share one pass over ``prices``.
+    """
+    cells = prices.watched_cells(t.prices, t.watchlist)
+    stats = prices.price_stats_from_cells(cells)
+    return prices.above_mean_cities_from_cells(cells, stats, t.watchlist)
 
 
 def demographics_report(t: Tables) -> DataFrame:
@@ -34,6 +38,16 @@ def demographics_report(t: Tables) -> DataFrame:
     return demography.city_demographics(qualifying_cities(t), t.cities, t.city_bridge, t.users)
 
 
+def settled_demographics(t: Tables) -> DataFrame:
+    """The second report, checkpointed once to the shared folder.
+
+    Its bounds and its rows are both read by the extremes, so it is
+    materialised instead of being computed twice.
+    """
+    checkpoint_root(t.spark)
+    return demographics_report(t).checkpoint()
+
+
 # -- prices -----------------------------------------------------------------
 
 def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,13 +218,13 @@ def demographic_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extreme_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities of the second report at an extreme."""
-    return extremes.extreme_cities(demographics_report(_tables(spark, tables_dir)))
+    return extremes.extreme_cities(settled_demographics(_tables(spark, tables_dir)))
 
 
 def named_city_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named prices of the extreme cities, pooled over same-name ids."""
     t = _tables(spark, tables_dir)
-    extreme = extremes.extreme_cities(demographics_report(t))
+    extreme = extremes.extreme_cities(settled_demographics(t))
     return extremes.named_city_prices(extreme, t.cities, t.prices, t.products)
 
 
@@ -229,7 +243,7 @@ def city_dearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_price_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Third report: price extremes of the demographically extreme cities."""
     t = _tables(spark, tables_dir)
-    return extremes.city_price_extremes(demographics_report(t), t.cities, t.prices, t.products)
+    return extremes.city_price_extremes(settled_demographics(t), t.cities, t.prices, t.products)
 
 
 def city_price_extremes_all(spark: SparkSession, tables_dir: str) -> DataFrame:

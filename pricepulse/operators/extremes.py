@@ -33,12 +33,32 @@ def rows_at_extreme(df: DataFrame, by: str, value: str, end: str = "min",
     return df.join(bounds, matches, "inner").drop(group_col, bound_col)
 
 
+def rows_at_extremes(df: DataFrame, by: str, value: str,
+                     groups_bound: DataFrame | None = None) -> DataFrame:
+    """Rows of ``df`` at their group's minimum or maximum, flagged ``is_low`` / ``is_high``.
+
+    One aggregate finds both bounds and one join keeps the rows at either,
+    so ``df`` is read twice in all, whatever the number of extremes.
+    """
+    group_col, low_col, high_col = f"_g_{by}", f"_lo_{value}", f"_hi_{value}"
+    bounds = df.groupBy(F.col(by).alias(group_col)).agg(F.min(value).alias(low_col),
+                                                        F.max(value).alias(high_col))
+    if groups_bound is not None:
+        bounds = bounded_broadcast(bounds, bound=groups_bound)
+    at_either = (F.col(value) == F.col(low_col)) | (F.col(value) == F.col(high_col))
+    return (df.join(bounds, F.col(by).eqNullSafe(F.col(group_col)) & at_either, "inner")
+            .withColumn("is_low", F.col(value) == F.col(low_col))
+            .withColumn("is_high", F.col(value) == F.col(high_col))
+            .drop(group_col, low_col, high_col))
+
+
 def pair_extremes(cheapest: DataFrame, dearest: DataFrame, by: str) -> DataFrame:
     """Pair every cheapest row with every dearest row of the same group (m x n rows).
 
-    The result is quadratic in a group's ties by definition; adaptive
-    execution splits a hot group's partition across tasks.
+    Other columns are prefixed ``low_`` and ``high_``.  The result is
+    quadratic in a group's ties by definition; adaptive execution splits a
+    hot group's partition across tasks.  Null groups never pair.
     """
-    left = cheapest.select([F.col(c).alias(f"low_{c}") for c in cheapest.columns])
-    right = dearest.select([F.col(c).alias(f"high_{c}") for c in dearest.columns])
-    return left.join(right, F.col(f"low_{by}").eqNullSafe(F.col(f"high_{by}")), "inner")
+    left = cheapest.select(by, *[F.col(c).alias(f"low_{c}") for c in cheapest.columns if c != by])
+    right = dearest.select(by, *[F.col(c).alias(f"high_{c}") for c in dearest.columns if c != by])
+    return left.join(right, by, "inner")

@@ -10,15 +10,26 @@ measured shuffle size.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 """Largest row count that is broadcast to every executor."""
 
+_counted: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``, counted once per DataFrame object (a bound checked twice costs one job)."""
+    if df not in _counted:
+        _counted[df] = df.count()
+    return _counted[df]
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` if ``bound`` (or ``df`` itself) has at most ``max_rows`` rows."""
-    rows = (bound if bound is not None else df).count()
+    rows = row_count(bound if bound is not None else df)
     return F.broadcast(df) if rows <= max_rows else df

@@ -10,6 +10,8 @@ measures are then partial aggregates.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def location_map(city_ids: DataFrame | None, cities: DataFrame, city_bridge: Dat
             .select("city", "rs_city_id", "ok_city_id"))
 
 
+_full_maps: "weakref.WeakKeyDictionary[DataFrame, weakref.WeakKeyDictionary]" = weakref.WeakKeyDictionary()
+
+
+def full_location_map(cities: DataFrame, city_bridge: DataFrame) -> DataFrame:
+    """:func:`location_map` of every city, one object per (cities, city_bridge) pair."""
+    per_bridge = _full_maps.setdefault(cities, weakref.WeakKeyDictionary())
+    if city_bridge not in per_bridge:
+        per_bridge[city_bridge] = location_map(None, cities, city_bridge)
+    return per_bridge[city_bridge]
+
+
 def residents(locations: DataFrame, users: DataFrame, cities: DataFrame,
               city_bridge: DataFrame) -> DataFrame:
     """Attach every profile row to each located city of its location.
@@ -44,8 +57,7 @@ def residents(locations: DataFrame, users: DataFrame, cities: DataFrame,
     ``locations`` is a subset of :func:`location_map` over all cities; the
     size of the full map (fixed tables only) is the broadcast bound.
     """
-    bound = location_map(None, cities, city_bridge)
-    small = bounded_broadcast(locations, bound=bound)
+    small = bounded_broadcast(locations, bound=full_location_map(cities, city_bridge))
     return (users.join(small, users["id_location"] == small["ok_city_id"], "inner")
             .select("city", "rs_city_id", "ok_city_id", "user_id", "birth_date", "gender"))
 
@@ -91,12 +103,12 @@ def city_demographics(qualifying: DataFrame, cities: DataFrame, city_bridge: Dat
 def city_demographics_all(cities: DataFrame, city_bridge: DataFrame, users: DataFrame,
                           as_of_day: int = AS_OF_DAY) -> DataFrame:
     """The demography of every catalogue city reachable through the crosswalk."""
-    rows = residents(location_map(None, cities, city_bridge), users, cities, city_bridge)
+    rows = residents(full_location_map(cities, city_bridge), users, cities, city_bridge)
     return demography_measures(rows, ["city"], as_of_day)
 
 
 def _all_residents(cities: DataFrame, city_bridge: DataFrame, users: DataFrame) -> DataFrame:
-    return residents(location_map(None, cities, city_bridge), users, cities, city_bridge)
+    return residents(full_location_map(cities, city_bridge), users, cities, city_bridge)
 
 
 def age_histogram_by_city(cities: DataFrame, city_bridge: DataFrame, users: DataFrame,

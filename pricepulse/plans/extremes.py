@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions import parse_price
-from pricepulse.operators import bounded_broadcast, pair_extremes, rows_at_extreme
+from pricepulse.operators import bounded_broadcast, pair_extremes, rows_at_extreme, rows_at_extremes
 
 
 def demographic_bounds(demographics: DataFrame) -> DataFrame:
@@ -98,11 +98,17 @@ def city_dearest_products(prices: DataFrame, cities: DataFrame, products: DataFr
 
 
 def price_extreme_pairs(pooled: DataFrame, cities: DataFrame) -> DataFrame:
-    """Every cheapest row paired with every dearest row of the same city name."""
-    cheapest = _at_end(pooled, "min", cities)
-    dearest = _at_end(pooled, "max", cities)
-    pairs = pair_extremes(cheapest, dearest, "city")
-    return pairs.select(F.col("low_city").alias("city_name"),
+    """Every cheapest row paired with every dearest row of the same city name.
+
+    Both bounds of a city come from one aggregate, and the rows at either
+    bound from one broadcast join; only those extreme rows are shuffled by
+    city for the pairing.
+    """
+    marked = (rows_at_extremes(pooled, "city", "price", groups_bound=cities)
+              .select("city", "product", "price", "is_low", "is_high"))
+    pairs = pair_extremes(marked.where("is_low").select("city", "product", "price"),
+                          marked.where("is_high").select("city", "product", "price"), "city")
+    return pairs.select(F.col("city").alias("city_name"),
                         F.col("low_product").alias("cheapest_product_name"),
                         F.col("high_product").alias("most_expensive_product_name"),
                         (F.col("high_price") - F.col("low_price")).alias("price_difference"))

@@ -52,17 +52,53 @@ def watched_prices(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
             .select("rs_city_id", "product_id", parse_price("price").alias("price")))
 
 
+def watched_cells(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Watched prices collapsed to one row per (product_id, rs_city_id).
+
+    Columns: product_id, rs_city_id, lo, hi (smallest and largest readable
+    price), total (sum of readable prices as doubles) and n (readable rows).
+    Both the statistics and the above-mean test are answered from these
+    cells, so ``prices`` is scanned once for the two, and the per-row work
+    is one map-side combined aggregate.
+    """
+    return (watched_prices(prices, watchlist)
+            .groupBy("product_id", "rs_city_id")
+            .agg(F.min("price").alias("lo"), F.max("price").alias("hi"),
+                 F.sum(F.col("price").cast("double")).alias("total"),
+                 F.count("price").alias("n")))
+
+
+def price_stats_from_cells(cells: DataFrame) -> DataFrame:
+    """The first report from :func:`watched_cells`."""
+    return (cells.groupBy("product_id")
+            .agg(two_places(F.min("lo")).alias("min_price"),
+                 two_places(F.max("hi")).alias("max_price"),
+                 two_places(F.try_divide(F.sum("total"), F.sum("n"))).alias("avg_price")))
+
+
 def price_stats(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Lowest, highest and mean price of each watched product (first report).
 
     Means are taken over rows, so a repeated row weighs again; a product
     whose prices are all unreadable keeps a row of nulls.
     """
-    return (watched_prices(prices, watchlist)
-            .groupBy("product_id")
-            .agg(two_places(F.min("price")).alias("min_price"),
-                 two_places(F.max("price")).alias("max_price"),
-                 two_places(F.avg("price")).alias("avg_price")))
+    return price_stats_from_cells(watched_cells(prices, watchlist))
+
+
+def above_mean_cities_from_cells(cells: DataFrame, stats: DataFrame,
+                                 watchlist: DataFrame | None = None) -> DataFrame:
+    """Cities with a price above its product's rounded mean, from :func:`watched_cells`.
+
+    A city has a row above the mean exactly when its largest price of that
+    product is above it, so the test runs on the cells, not on the rows.
+    """
+    thresholds = stats.where(F.col("avg_price").isNotNull()).select("product_id", "avg_price")
+    thresholds = bounded_broadcast(thresholds, bound=watchlist if watchlist is not None else thresholds)
+    return (cells.where(F.col("rs_city_id").isNotNull())
+            .join(thresholds, "product_id", "inner")
+            .where(F.col("hi").cast("double") > F.col("avg_price").cast("double"))
+            .groupBy("rs_city_id")
+            .agg(F.count_distinct("product_id").alias("products_above")))
 
 
 def price_stats_decimal(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
