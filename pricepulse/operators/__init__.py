@@ -1,6 +1,6 @@
 """Reusable distributed steps that the jobs are composed of."""
 
-from pricepulse.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from pricepulse.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, skew_join
 from pricepulse.operators.extremes import pair_extremes, rows_at_extreme, rows_at_extremes
 from pricepulse.operators.union import tagged_union
 from pricepulse.operators.components import connected_components
@@ -8,5 +8,5 @@ from pricepulse.operators.trimming import trim_cells, trimmed_summary
 
 __all__ = [
     "DEFAULT_BROADCAST_ROWS", "bounded_broadcast", "connected_components", "pair_extremes",
-    "rows_at_extreme", "rows_at_extremes", "tagged_union", "trim_cells", "trimmed_summary",
+    "rows_at_extreme", "rows_at_extremes", "skew_join", "tagged_union", "trim_cells", "trimmed_summary",
 ]

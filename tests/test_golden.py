@@ -128,3 +128,17 @@ def test_resume_reuses_finished_reports_and_recomputes_after_a_partial_one(spark
     assert resumed == {"price_stats": ("reused", 3), "city_demographics": ("recomputed", 4),
                        "city_price_extremes": ("recomputed", 5)}
     assert report_file_lines(os.path.join(out, "city_demographics"))[1] == "Cedar;4;32;1;2;0.25;0.50"
+
+
+def test_salted_join_gives_the_plain_join(spark):
+    from pyspark.sql import functions as F
+    from tests.conftest import data_dir
+    from pricepulse.sources import read_table
+    prices_ = shop.parse_shop_price_lines(read_table(spark, data_dir("odd"), "shop_price_lines"))
+    products = shop.parse_shop_product_lines(read_table(spark, data_dir("odd"), "shop_product_lines"))
+    plain = prices_.join(products, "product_id").select("product_id", "price", "product")
+    # Tiny buckets force the hot keys of the sample to be split over many salts.
+    salted = shop.join_key_values(prices_, products, rows_per_bucket=7)
+    assert bag(salted) == bag(plain)
+    hot = prices_.groupBy("product_id").count().where(F.col("count") >= 0.01 * prices_.count())
+    assert hot.count() >= 1
