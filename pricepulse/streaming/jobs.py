@@ -136,9 +136,27 @@ def shop_join_stream(spark: SparkSession, price_lines_path: str, product_lines:
 
 # -- profile rows ---------------------------------------------------------------------------
 
+def distinct_within_batches(df: DataFrame) -> DataFrame:
+    """Drop repeats inside each Arrow batch of each partition before any shuffle.
+
+    A stateful dedup sends all copies of a row to one task; collapsing the
+    copies map-side first bounds what a heavily repeated row can send to
+    that task.  Nulls count as equal, as in the stateful step after it.
+    """
+    columns = df.columns
+
+    def distinct(batches):
+        import pyarrow as pa
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(columns, use_threads=False).aggregate([]).select(columns).to_batches()
+
+    return df.mapInArrow(distinct, df.schema)
+
+
 def user_dedup(spark: SparkSession, users_path: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Emit each distinct profile row once, remembering seen rows across restarts."""
-    users = stream_table(spark, users_path, "users")
+    users = distinct_within_batches(stream_table(spark, users_path, "users"))
     run_to_end(users.dropDuplicates(users.columns).writeStream.format("parquet")
                .outputMode("append")
                .option("checkpointLocation", checkpoint_dir)
