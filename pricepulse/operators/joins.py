@@ -35,30 +35,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def skew_join(big: DataFrame, small: DataFrame, key: str, hot_share: float = 0.01,
-              rows_per_bucket: int = 1_000_000) -> DataFrame:
+def skew_join(big: DataFrame, small: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys of ``big`` across tasks.
 
-    A key holding at least ``hot_share`` of ``big``'s rows is hot; there
-    are at most ``1 / hot_share`` of them, so their table is broadcast.
-    Each hot key's rows in ``big`` are spread over
-    ``ceil(rows / rows_per_bucket)`` salt buckets by a deterministic hash of
-    the row position, and its rows in ``small`` are copied once per bucket,
-    so every pair still meets exactly once.  Cold keys join as usual.  The
-    result has the columns of both sides, ``key`` once.
+    A key of ``big`` with more than ``rows_per_bucket`` rows is hot.  There
+    are at most ``rows(big) / rows_per_bucket`` hot keys, one short row
+    each, so their table is broadcast.  A hot key's rows in ``big`` are
+    spread over ``ceil(rows / rows_per_bucket)`` salt buckets by a
+    deterministic hash of the row position, and its rows in ``small`` are
+    copied once per bucket, so every pair still meets exactly once.  Cold
+    keys join as usual.  The result has the columns of both sides, ``key``
+    once.
     """
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    hot = (counts.where(F.col("_rows") >= F.lit(hot_share) * total)
-           .select(key, F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("int").alias("_buckets"))
-           .where(F.col("_buckets") > 1))
+    hot = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+           .where(F.col("_rows") > rows_per_bucket)
+           .select(key, F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("int").alias("_buckets")))
     hot = F.broadcast(hot)
     position = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
     salted_big = (big.join(hot, key, "left")
                   .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
                               .otherwise(F.pmod(position, F.col("_buckets"))))
                   .drop("_buckets"))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_buckets") - 1, F.lit(0)))
     copied_small = (small.join(hot, key, "left")
-                    .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets") - 1, F.lit(0)))))
+                    .withColumn("_salt", F.explode(copies))
                     .drop("_buckets"))
     return salted_big.join(copied_small, [key, "_salt"], "inner").drop("_salt")

@@ -11,13 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL text that states the result of query ``name``, if there is one."""
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of the queries that have a SQL statement of their result."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -1,4 +1,4 @@
-"""Order-free comparison of query results with reference SQL run by DuckDB."""
+"""Order-free comparison of query results with SQL statements run by DuckDB."""
 
 from __future__ import annotations
 

@@ -140,5 +140,5 @@ def test_salted_join_gives_the_plain_join(spark):
     # Tiny buckets force the hot keys of the sample to be split over many salts.
     salted = shop.join_key_values(prices_, products, rows_per_bucket=7)
     assert bag(salted) == bag(plain)
-    hot = prices_.groupBy("product_id").count().where(F.col("count") >= 0.01 * prices_.count())
+    hot = prices_.groupBy("product_id").count().where(F.col("count") > 7)
     assert hot.count() >= 1
