@@ -7,10 +7,13 @@ report reads the saved file back, so it uses exactly the rounded values
 that were written and the earlier report is never recomputed inside a
 later plan.
 
-A report folder counts as finished only with its ``_SUCCESS`` marker,
-which Spark writes after all rows are committed.  On restart a finished
-report is reused only if every earlier report was reused as well;
-everything from the first unfinished report on is recomputed.
+Each report target keeps immutable versions (see
+:mod:`pricepulse.sources.reports`); a version counts as finished only with
+its ``_SUCCESS`` marker, which Spark writes after all rows are committed,
+and a new finished version replaces the older ones for every reader.  On
+restart a finished report is reused only if every earlier report was
+reused as well; everything from the first unfinished report on is
+recomputed.
 """
 
 from __future__ import annotations

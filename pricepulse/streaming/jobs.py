@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ from pricepulse.functions import age_days, parse_price, share, two_places
 from pricepulse.operators import bounded_broadcast
 from pricepulse.plans import demography, prices, shop
 from pricepulse.schemas import INPUTS
+from pricepulse.sources.reports import newest_complete
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,17 +42,24 @@ def run_to_end(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def _publish_by_batch(out_dir: str):
-    """foreachBatch writer of full snapshots: one folder per batch id, replaced on replay."""
+    """foreachBatch writer: each attempt of a batch writes its own new folder.
+
+    Folders are named ``batch-<id>-<attempt>``; a replayed batch writes a
+    second folder with the same content instead of touching the first, so
+    readers take the newest complete folder (snapshots) or fold repeats
+    away (change logs).
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
     return write
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recent full snapshot published by a snapshot-writing stream."""
-    snapshots = spark.read.parquet(out_dir)
-    last = snapshots.agg(F.max("batch_id")).scalar()
-    return snapshots.where(F.col("batch_id") == last).drop("batch_id")
+    """The most recent complete snapshot published by a snapshot-writing stream."""
+    newest = newest_complete(spark, f"{out_dir}/batch-*")
+    if newest is None:
+        raise FileNotFoundError(f"no complete snapshot in {out_dir}")
+    return spark.read.parquet(newest)
 
 
 # -- price statistics -----------------------------------------------------------------------
@@ -123,7 +133,7 @@ def shop_join_stream(spark: SparkSession, price_lines_path: str, product_lines:
                                      shop.PRICE_LINE_RULES)
     good = (classified.where(F.col("reason").isNull())
             .select("product_id", F.col("value").alias("price")))
-    joined = shop.join_key_values(good, shop.parse_shop_product_lines(product_lines))
+    joined = shop.join_key_values(good, shop.parse_shop_product_lines(product_lines), rows_per_bucket=None)
     bad = classified.where(F.col("reason").isNotNull()).select("line", "reason")
     run_to_end(joined.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", f"{checkpoint_dir}/joined")
@@ -177,7 +187,7 @@ def registrations_daily(spark: SparkSession, users_path: str, out_dir: str, chec
     run_to_end(firsts.writeStream.outputMode("update")
                .option("checkpointLocation", checkpoint_dir)
                .foreachBatch(_publish_by_batch(out_dir)))
-    log = spark.read.parquet(out_dir)
+    log = spark.read.parquet(f"{out_dir}/batch-*")
     latest = log.groupBy("user_id").agg(F.min("create_date").alias("create_date"))
     day = F.date_from_unix_date(
         ((F.col("create_date") - F.pmod("create_date", F.lit(86_400_000))) / F.lit(86_400_000)).cast("int"))

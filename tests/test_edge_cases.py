@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -69,9 +70,9 @@ def test_empty_input_gives_a_typed_empty_table_and_a_header_only_report(spark, t
     assert p.count() == 0 and [f.name for f in p.schema.fields] == ["rs_city_id", "product_id", "price"]
     stats = prices.price_stats(p, frame(spark, [(1,)], WATCHLIST))
     out = str(tmp_path / "report")
-    write_report(stats, out, order_by=["product_id"])
+    version = write_report(stats, out, order_by=["product_id"])
     lines = []
-    for part in (tmp_path / "report").glob("part-*.csv"):
+    for part in Path(version.removeprefix("file:")).glob("part-*.csv"):
         lines += part.read_text(encoding="utf-8").splitlines()
     assert lines == ["product_id;min_price;max_price;avg_price"]
     assert read_report(spark, out, stats.schema).count() == 0

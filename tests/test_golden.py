@@ -9,7 +9,7 @@ import pytest
 
 from pricepulse.plans import demography, extremes, pipeline, prices, shop
 from pricepulse.schemas import CITY_DEMOGRAPHICS, PRICE_STATS
-from pricepulse.sources import is_complete, read_report
+from pricepulse.sources import is_complete, latest_version, read_report
 from tests import fixture
 
 
@@ -63,15 +63,22 @@ def test_ages_do_not_depend_on_time_zone(spark, inputs):
     assert demo_west == Counter(fixture.CITY_DEMOGRAPHICS)
 
 
+def only_version(folder):
+    versions = [d for d in os.listdir(folder) if d.startswith("run-")]
+    assert len(versions) == 1
+    return os.path.join(folder, versions[0])
+
+
 def test_shop_join_file(spark, tmp_path):
     price_lines, product_lines = fixture.shop_inputs(spark)
     out = str(tmp_path / "shop")
     rows = shop.run_shop_join(spark, price_lines, product_lines, out, strict=True)
     assert sorted(tuple(r) for r in rows.collect()) == sorted(
         (int(k), p, q) for k, p, q in (line.split("\t") for line in fixture.SHOP_JOIN_LINES))
-    part = [f for f in os.listdir(os.path.join(out, "joined")) if f.startswith("part-")]
+    joined = os.path.join(only_version(out), "joined")
+    part = [f for f in os.listdir(joined) if f.startswith("part-")]
     assert len(part) == 1
-    with open(os.path.join(out, "joined", part[0]), encoding="utf-8") as fh:
+    with open(os.path.join(joined, part[0]), encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert [line.split("\t")[0] for line in lines] == ["1", "1", "1", "1", "10", "2"]
     assert sorted(lines) == sorted(fixture.SHOP_JOIN_LINES)
@@ -86,11 +93,12 @@ def test_strict_shop_join_rejects_a_header_and_writes_nothing(spark, tmp_path):
     assert not os.path.exists(out)
     lenient = shop.run_shop_join(spark, with_header, product_lines, out, strict=False)
     assert lenient.count() == len(fixture.SHOP_JOIN_LINES)
-    bad = spark.read.parquet(os.path.join(out, "bad_lines")).collect()
+    bad = spark.read.parquet(os.path.join(only_version(out), "bad_lines")).collect()
     assert [(r["source"], r["line"], r["reason"]) for r in bad] == [("price", "product_id;price", "bad_key")]
 
 
-def report_file_lines(folder):
+def report_file_lines(spark, target):
+    folder = latest_version(spark, target).removeprefix("file:")
     part = [f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".csv")]
     assert len(part) == 1
     with open(os.path.join(folder, part[0]), encoding="utf-8") as fh:
@@ -103,10 +111,10 @@ def test_run_reports_writes_the_golden_files(spark, inputs, tmp_path):
                for r in pipeline.run_reports(spark, inputs, out).collect()}
     assert summary == {"price_stats": ("recomputed", 3), "city_demographics": ("recomputed", 4),
                        "city_price_extremes": ("recomputed", 5)}
-    assert report_file_lines(os.path.join(out, "price_stats")) == [
+    assert report_file_lines(spark, os.path.join(out, "price_stats")) == [
         "product_id;min_price;max_price;avg_price",
         "10;10.00;30.00;24.50", "20;50.25;60.50;55.38", "50;;;"]
-    assert report_file_lines(os.path.join(out, "city_demographics")) == [
+    assert report_file_lines(spark, os.path.join(out, "city_demographics")) == [
         "city;user_cnt;age_avg;men_cnt;women_cnt;men_share;women_share",
         "Cedar;4;32;1;2;0.25;0.50", "Birch;3;22;2;1;0.67;0.33",
         "Alder;2;49;1;1;0.50;0.50", "Ель;1;37;0;1;0.00;1.00"]
@@ -121,13 +129,16 @@ def test_resume_reuses_finished_reports_and_recomputes_after_a_partial_one(spark
     pipeline.run_reports(spark, inputs, out).collect()
     again = {r["report"]: r["action"] for r in pipeline.run_reports(spark, inputs, out, reuse=True).collect()}
     assert set(again.values()) == {"reused"}
-    # A stop in the middle of the second report leaves it without its marker.
-    os.remove(os.path.join(out, "city_demographics", "_SUCCESS"))
+    # A stop in the middle of the second report leaves its version without a marker.
+    os.remove(os.path.join(latest_version(spark, os.path.join(out, "city_demographics")).removeprefix("file:"),
+                           "_SUCCESS"))
     resumed = {r["report"]: (r["action"], r["row_count"])
                for r in pipeline.run_reports(spark, inputs, out, reuse=True).collect()}
     assert resumed == {"price_stats": ("reused", 3), "city_demographics": ("recomputed", 4),
                        "city_price_extremes": ("recomputed", 5)}
-    assert report_file_lines(os.path.join(out, "city_demographics"))[1] == "Cedar;4;32;1;2;0.25;0.50"
+    assert report_file_lines(spark, os.path.join(out, "city_demographics"))[1] == "Cedar;4;32;1;2;0.25;0.50"
+    # Every write is a new version; nothing earlier was removed.
+    assert len(os.listdir(os.path.join(out, "city_demographics"))) == 2
 
 
 def test_salted_join_gives_the_plain_join(spark):
