@@ -10,13 +10,13 @@ that also write files put them below the shared work area named by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pricepulse.plans import demography, extremes, models, pipeline, prices, quality, shop
 from pricepulse import streaming
 from pricepulse.plans.pipeline import ReportInputs
 from pricepulse.session import checkpoint_root, fresh_folder
-from pricepulse.sources import Tables
+from pricepulse.sources import Tables, read_report, write_report
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -51,8 +51,12 @@ def settled_demographics(t: Tables) -> DataFrame:
 # -- prices -----------------------------------------------------------------
 
 def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every price row with its text and its parsed price."""
-    return prices.load_prices(_tables(spark, tables_dir).prices)
+    """Every price row with its text and its parsed price.
+
+    The count of unreadable price texts is observed as metric
+    ``unreadable_prices`` of the Observation named ``load_prices``.
+    """
+    return prices.load_prices(_tables(spark, tables_dir).prices, Observation("load_prices"))
 
 
 def watched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,16 +65,25 @@ def watched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.watched_prices(t.prices, t.watchlist)
 
 
+def saved_report(spark: SparkSession, name: str, report: DataFrame, order_by=None) -> DataFrame:
+    """Write ``report`` as a new report below the work area and return what was written."""
+    target = fresh_folder(spark, name)
+    write_report(report, target, order_by=order_by)
+    return read_report(spark, target, report.schema)
+
+
 def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First report: lowest, highest and mean price per watched product."""
+    """First report: lowest, highest and mean price per watched product, saved and read back."""
     t = _tables(spark, tables_dir)
-    return prices.price_stats(t.prices, t.watchlist)
+    return saved_report(spark, "price_stats", prices.price_stats(t.prices, t.watchlist),
+                        pipeline.write_order("price_stats"))
 
 
 def price_stats_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First report with exact decimal arithmetic."""
+    """First report with exact decimal arithmetic, saved and read back."""
     t = _tables(spark, tables_dir)
-    return prices.price_stats_decimal(t.prices, t.watchlist)
+    return saved_report(spark, "price_stats_decimal", prices.price_stats_decimal(t.prices, t.watchlist),
+                        pipeline.write_order("price_stats"))
 
 
 def above_mean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +157,9 @@ def city_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Second report: demography of the cities with an above-mean price."""
-    return demographics_report(_tables(spark, tables_dir))
+    """Second report: demography of the cities with an above-mean price, saved and read back."""
+    return saved_report(spark, "city_demographics", demographics_report(_tables(spark, tables_dir)),
+                        pipeline.write_order("city_demographics"))
 
 
 def city_demographics_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,9 +255,10 @@ def city_dearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_price_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Third report: price extremes of the demographically extreme cities."""
+    """Third report: price extremes of the demographically extreme cities, saved and read back."""
     t = _tables(spark, tables_dir)
-    return extremes.city_price_extremes(settled_demographics(t), t.cities, t.prices, t.products)
+    report = extremes.city_price_extremes(settled_demographics(t), t.cities, t.prices, t.products)
+    return saved_report(spark, "city_price_extremes", report)
 
 
 def city_price_extremes_all(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ check, so ``prices`` itself is never shuffled for a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricepulse.functions import (exact_mean_two_places, parse_price,
@@ -18,14 +18,21 @@ from pricepulse.functions import (exact_mean_two_places, parse_price,
 from pricepulse.operators import bounded_broadcast
 
 
-def load_prices(prices: DataFrame) -> DataFrame:
+def load_prices(prices: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Every price row with its text kept and its readable 32-bit float price.
 
-    Columns: rs_city_id, product_id, price_text, price.
+    Columns: rs_city_id, product_id, price_text, price.  With an
+    ``observation``, the number of non-null texts that are not readable is
+    gathered as metric ``unreadable_prices`` while the rows are produced,
+    without a pass of its own.
     """
-    return prices.select("rs_city_id", "product_id",
-                         F.col("price").alias("price_text"),
-                         parse_price("price").alias("price"))
+    parsed = prices.select("rs_city_id", "product_id",
+                           F.col("price").alias("price_text"),
+                           parse_price("price").alias("price"))
+    if observation is not None:
+        unreadable = F.count_if(F.col("price_text").isNotNull() & F.col("price").isNull())
+        parsed = parsed.observe(observation, unreadable.alias("unreadable_prices"))
+    return parsed
 
 
 def unreadable_price_count(prices: DataFrame) -> DataFrame:

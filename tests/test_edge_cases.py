@@ -134,3 +134,12 @@ def test_watched_duplicates_do_not_repeat_rows(spark):
     assert prices.watched_prices(p, w).count() == 3
     stats = prices.price_stats(p, w).collect()
     assert [tuple(r) for r in stats] == [(5, Decimal("2.00"), Decimal("4.00"), Decimal("2.67"))]
+
+
+def test_unreadable_prices_are_counted_while_loading(spark):
+    from pyspark.sql import Observation
+    p = frame(spark, [(1, 1, "n/a"), (1, 1, None), (1, 1, "1 234,50"), (1, 1, "7,5"), (2, 1, "")], PRICES)
+    seen = Observation("loading")
+    rows = prices.load_prices(p, seen).collect()
+    assert len(rows) == 5
+    assert seen.get["unreadable_prices"] == 3
