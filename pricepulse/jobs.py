@@ -137,6 +137,11 @@ def unknown_price_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.unknown_price_products(t.prices, t.products)
 
 
+def city_price_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of each product's prices within each city."""
+    return prices.city_price_dispersion(_tables(spark, tables_dir).prices)
+
+
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile price per watched product."""
     t = _tables(spark, tables_dir)

@@ -273,3 +273,20 @@ def approx_distinct_cities_by_product(prices: DataFrame, rsd: float = 0.01) -> D
                        & F.col("price").isNotNull()))
     return readable.groupBy("product_id").agg(
         F.approx_count_distinct("rs_city_id", rsd).alias("approx_cities"))
+
+
+def city_price_dispersion(prices: DataFrame) -> DataFrame:
+    """Spread of each product's readable prices within each city.
+
+    One row per (rs_city_id, product_id) pair with at least one readable
+    price: the number of readable rows, their mean, population standard
+    deviation and coefficient of variation (null when the mean is 0).  A
+    high coefficient flags a price series that mixes units or typing errors.
+    """
+    rows = (load_prices(prices)
+            .where(F.col("rs_city_id").isNotNull() & F.col("product_id").isNotNull() & F.col("price").isNotNull())
+            .select("rs_city_id", "product_id", F.col("price").cast("double").alias("price")))
+    figures = rows.groupBy("rs_city_id", "product_id").agg(
+        F.count(F.lit(1)).alias("readable_rows"), F.avg("price").alias("mean_price"),
+        F.stddev_pop("price").alias("stddev_price"))
+    return figures.withColumn("variation", F.try_divide(F.col("stddev_price"), F.col("mean_price")))

@@ -152,3 +152,24 @@ def test_city_clusters_cover_every_reporting_city(spark):
     rows = training_rows(spark, "sf0.01")
     assert {r["rs_city_id"] for r in got} == {c for c, _, _ in rows}
     assert {r["cluster"] for r in got} <= {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_city_price_dispersion_matches_brute_force(spark, folder):
+    rows = spark.read.parquet(f"{data_dir(folder)}/prices.parquet").collect()
+    values = defaultdict(list)
+    for r in rows:
+        p = parse(r["price"])
+        if r["rs_city_id"] is not None and r["product_id"] is not None and p is not None:
+            values[(r["rs_city_id"], r["product_id"])].append(p)
+    got = {(r["rs_city_id"], r["product_id"]): r for r in jobs.city_price_dispersion(spark, data_dir(folder)).collect()}
+    assert set(got) == set(values)
+    for key, vs in values.items():
+        mean = sum(vs) / len(vs)
+        sd = math.sqrt(sum((v - mean) ** 2 for v in vs) / len(vs))
+        r = got[key]
+        assert r["readable_rows"] == len(vs)
+        assert r["mean_price"] == pytest.approx(mean, rel=1e-9)
+        assert r["stddev_price"] == pytest.approx(sd, rel=1e-6, abs=1e-6)
+        if mean != 0:
+            assert r["variation"] == pytest.approx(sd / mean, rel=1e-6, abs=1e-9)
