@@ -68,8 +68,8 @@ def watched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_report(spark: SparkSession, name: str, report: DataFrame, order_by=None) -> DataFrame:
     """Write ``report`` as a new report below the work area and return what was written."""
     target = fresh_folder(spark, name)
-    write_report(report, target, order_by=order_by)
-    return read_report(spark, target, report.schema)
+    version = write_report(report, target, order_by=order_by)
+    return read_report(spark, target, report.schema, version=version)
 
 
 def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

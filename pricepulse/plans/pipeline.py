@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pricepulse import AS_OF_DAY
 from pricepulse.plans import demography, extremes, prices
 from pricepulse.schemas import REPORTS
-from pricepulse.sources import is_complete, read_report, write_report
+from pricepulse.sources import latest_version, read_report, write_report
 
 REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
 
@@ -78,13 +78,14 @@ def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse:
     still_reusing = reuse
     for name in REPORT_ORDER:
         path = f"{out_dir}/{name}"
-        if still_reusing and is_complete(spark, path):
+        version = latest_version(spark, path) if still_reusing else None
+        if version is not None:
             actions[name] = "reused"
         else:
             still_reusing = False
-            write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name))
+            version = write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name))
             actions[name] = "recomputed"
-        earlier[name] = read_report(spark, path, REPORTS[name])
+        earlier[name] = read_report(spark, path, REPORTS[name], version=version)
     summaries = [
         earlier[name].agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("report"), F.lit(actions[name]).alias("action"), "row_count")
