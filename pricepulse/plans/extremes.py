@@ -14,7 +14,7 @@ which would give a hot city's rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions import parse_price
@@ -37,7 +37,7 @@ def extreme_cities(demographics: DataFrame) -> DataFrame:
     """
     bounds = demographic_bounds(demographics)
 
-    def at(column: str, bound: str) -> F.Column:
+    def at(column: str, bound: str) -> Column:
         return F.coalesce(F.col(column) == bounds.select(bound).scalar(), F.lit(False))
 
     flagged = demographics.select(

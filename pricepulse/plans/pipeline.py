@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse import AS_OF_DAY
@@ -31,7 +31,7 @@ from pricepulse.sources import latest_version, read_report, write_report
 
 REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
 
-def write_order(name: str) -> list[F.Column] | None:
+def write_order(name: str) -> list[Column] | None:
     """Row order of a saved report: by product, by descending resident count, or none."""
     if name == "price_stats":
         return [F.col("product_id")]
