@@ -143,3 +143,11 @@ def test_unreadable_prices_are_counted_while_loading(spark):
     rows = prices.load_prices(p, seen).collect()
     assert len(rows) == 5
     assert seen.get["unreadable_prices"] == 3
+
+
+def test_city_without_birth_dates_has_no_mean_age(spark):
+    cities = frame(spark, [("A", 1)], CITIES)
+    bridge = frame(spark, [(10, 1)], CITY_BRIDGE)
+    users = frame(spark, [(1, 0, None, 1, 1, 10, 1), (2, 0, None, 2, 1, 10, 1)], USERS)
+    got = demography.city_demographics_all(cities, bridge, users).collect()
+    assert [tuple(r) for r in got] == [("A", 2, None, 1, 1, Decimal("0.50"), Decimal("0.50"))]
