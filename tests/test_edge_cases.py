@@ -151,3 +151,13 @@ def test_city_without_birth_dates_has_no_mean_age(spark):
     users = frame(spark, [(1, 0, None, 1, 1, 10, 1), (2, 0, None, 2, 1, 10, 1)], USERS)
     got = demography.city_demographics_all(cities, bridge, users).collect()
     assert [tuple(r) for r in got] == [("A", 2, None, 1, 1, Decimal("0.50"), Decimal("0.50"))]
+
+
+def test_key_value_files_strict_and_lenient(spark, tmp_path):
+    from pricepulse.sources import MalformedLineError, read_key_values
+    path = tmp_path / "shop_price.csv"
+    path.write_text("product_id;price\n1;10,50\n002;7.25;RUB\n\n  3;5 \r\n5;\n", encoding="utf-8")
+    with pytest.raises(MalformedLineError):
+        read_key_values(spark, str(path), ";", "price")
+    got = read_key_values(spark, str(path), ";", "price", strict=False).collect()
+    assert sorted(tuple(r) for r in got) == [(1, "10,50"), (2, "7.25"), (3, "5")]
