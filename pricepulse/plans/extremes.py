@@ -66,7 +66,8 @@ def named_prices(names: DataFrame | None, cities: DataFrame, prices: DataFrame,
     """
     named = cities.where(F.col("city").isNotNull() & F.col("city_id").isNotNull())
     if names is not None:
-        named = named.join(names.select("city").distinct(), "city", "left_semi")
+        wanted = bounded_broadcast(names.select("city").distinct(), bound=cities)
+        named = named.join(wanted, "city", "left_semi")
     named = bounded_broadcast(named.select("city", "city_id"), bound=cities)
     catalogue = bounded_broadcast(
         products.where(F.col("product_id").isNotNull()).select("product_id", "product"), bound=products)
