@@ -1,4 +1,7 @@
-"""Edge cases of parsing, rounding, grouping and ties on small made-up tables."""
+"""Edge cases of parsing, rounding, grouping and ties.
+
+Every row here is made up for the tests.
+"""
 
 from __future__ import annotations
 
