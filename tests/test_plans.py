@@ -8,10 +8,12 @@ import re
 import pytest
 
 from pricepulse import jobs
+from pricepulse.plans import prices
+from pricepulse.sources import Tables
 from tests.conftest import data_dir
 
-CORE = ["price_stats", "city_demographics", "city_price_extremes_all", "shop_join_lenient",
-        "above_mean_prices", "city_residents", "input_quality_report"]
+CORE = ["city_price_extremes_all", "shop_join_lenient", "above_mean_prices", "city_residents",
+        "input_quality_report", "city_demographics_all", "watched_product_coverage"]
 
 
 def formatted_plan(df, capsys) -> str:
@@ -31,8 +33,20 @@ def scans(plan: str) -> list[str]:
     return re.findall(r"\(\d+\) Scan parquet.*?ReadSchema: [^\n]*", plan, flags=re.S)
 
 
+def demographics_plan(spark, capsys) -> str:
+    return formatted_plan(jobs.demographics_report(Tables(spark, data_dir("sf0.01"))), capsys)
+
+
+def test_report_plans_stay_in_the_jvm(spark, capsys):
+    t = Tables(spark, data_dir("sf0.01"))
+    for df in [prices.price_stats(t.prices, t.watchlist), jobs.demographics_report(t)]:
+        plan = formatted_plan(df, capsys)
+        for node in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+            assert node not in plan
+
+
 def test_demography_reads_only_the_columns_it_needs(spark, capsys):
-    plan = formatted_plan(jobs.city_demographics(spark, data_dir("sf0.01")), capsys)
+    plan = demographics_plan(spark, capsys)
     users = [s for s in scans(plan) if "users.parquet" in s]
     assert users and all("ReadSchema: struct<birth_date:bigint,gender:smallint,id_location:bigint>" in s
                          for s in users)
@@ -40,11 +54,12 @@ def test_demography_reads_only_the_columns_it_needs(spark, capsys):
 
 
 def test_large_tables_are_not_shuffled_for_joins(spark, capsys):
-    plan = formatted_plan(jobs.city_demographics(spark, data_dir("sf0.01")), capsys)
+    plan = demographics_plan(spark, capsys)
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 3
 
 
 def test_price_stats_scans_prices_once(spark, capsys):
-    plan = formatted_plan(jobs.price_stats(spark, data_dir("sf0.01")), capsys)
+    t = Tables(spark, data_dir("sf0.01"))
+    plan = formatted_plan(prices.price_stats(t.prices, t.watchlist), capsys)
     assert sum("prices.parquet" in s for s in scans(plan)) == 1
