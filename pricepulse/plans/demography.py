@@ -167,8 +167,12 @@ def cities_without_residents(cities: DataFrame, city_bridge: DataFrame, users: D
     """Catalogue city ids that reach no profile, with the reason."""
     ids = (cities.where(F.col("city_id").isNotNull())
            .groupBy("city_id").agg(F.min("city").alias("city")))
+    # Any crosswalk row naming the city counts as a location, even one whose
+    # location id is null (that row then reaches no profile: 'no_users').
+    located = (city_bridge.where(F.col("rs_city_id").isNotNull())
+               .select(F.col("rs_city_id").alias("city_id")).distinct()
+               .withColumn("has_location", F.lit(True)))
     bridged = city_bridge.where(F.col("rs_city_id").isNotNull() & F.col("ok_city_id").isNotNull())
-    located = bridged.select(F.col("rs_city_id").alias("city_id")).distinct().withColumn("has_location", F.lit(True))
     bridge_ids = bounded_broadcast(bridged.select("ok_city_id").distinct(), bound=city_bridge)
     # Stream the profiles against the broadcast crosswalk ids; only the
     # distinct hit locations (bounded by the crosswalk) are shuffled.

@@ -2,7 +2,7 @@
 WITH ids AS (
   SELECT city_id, min(city) AS city FROM cities WHERE city_id IS NOT NULL GROUP BY city_id
 ), located AS (
-  SELECT DISTINCT rs_city_id FROM city_bridge WHERE rs_city_id IS NOT NULL AND ok_city_id IS NOT NULL
+  SELECT DISTINCT rs_city_id FROM city_bridge WHERE rs_city_id IS NOT NULL
 ), inhabited AS (
   SELECT DISTINCT b.rs_city_id FROM city_bridge b JOIN users u ON u.id_location = b.ok_city_id
 )

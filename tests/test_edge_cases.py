@@ -164,3 +164,11 @@ def test_key_value_files_strict_and_lenient(spark, tmp_path):
         read_key_values(spark, str(path), ";", "price")
     got = read_key_values(spark, str(path), ";", "price", strict=False).collect()
     assert sorted(tuple(r) for r in got) == [(1, "10,50"), (2, "7.25"), (3, "5")]
+
+
+def test_city_with_only_a_null_location_has_no_users(spark):
+    cities = frame(spark, [("A", 1), ("B", 2), ("C", 3)], CITIES)
+    bridge = frame(spark, [(None, 1), (20, 2)], CITY_BRIDGE)
+    users = frame(spark, [(1, 0, 0, 1, 1, 99, 1)], USERS)
+    got = {r["city_id"]: r["reason"] for r in demography.cities_without_residents(cities, bridge, users).collect()}
+    assert got == {1: "no_users", 2: "no_users", 3: "no_location"}
