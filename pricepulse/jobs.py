@@ -33,9 +33,15 @@ def qualifying_cities(t: Tables) -> DataFrame:
     return prices.above_mean_cities_from_cells(cells, stats, t.watchlist)
 
 
+def qualifying_ids(t: Tables) -> DataFrame:
+    """Distinct qualifying city ids (no per-city counts), the input of the demography report."""
+    cells = prices.watched_cells(t.prices, t.watchlist)
+    return prices.qualifying_city_ids(cells, prices.price_stats_from_cells(cells), t.watchlist)
+
+
 def demographics_report(t: Tables) -> DataFrame:
     """The second report computed from the tables."""
-    return demography.city_demographics(qualifying_cities(t), t.cities, t.city_bridge, t.users)
+    return demography.city_demographics(qualifying_ids(t), t.cities, t.city_bridge, t.users)
 
 
 def settled_demographics(t: Tables) -> DataFrame:
@@ -158,7 +164,7 @@ def approx_distinct_cities_by_product(spark: SparkSession, tables_dir: str) -> D
 def city_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles living in the qualifying cities."""
     t = _tables(spark, tables_dir)
-    return demography.city_residents(qualifying_cities(t), t.cities, t.city_bridge, t.users)
+    return demography.city_residents(qualifying_ids(t), t.cities, t.city_bridge, t.users)
 
 
 def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,7 +395,7 @@ def streaming_city_demographics(spark: SparkSession, tables_dir: str) -> DataFra
     """City demography kept current over the streamed profile files."""
     t = _tables(spark, tables_dir)
     out, checkpoint = _stream_dirs(spark, "stream-demographics")
-    return streaming.city_demographics_stream(spark, _arrivals(tables_dir, "users"), qualifying_cities(t),
+    return streaming.city_demographics_stream(spark, _arrivals(tables_dir, "users"), qualifying_ids(t),
                                               t.cities, t.city_bridge, out, checkpoint)
 
 

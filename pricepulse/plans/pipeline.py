@@ -57,7 +57,7 @@ def _build(name: str, inputs: ReportInputs, earlier: dict[str, DataFrame], as_of
         return prices.price_stats(inputs.prices, inputs.watchlist)
     if name == "city_demographics":
         cells = prices.watched_cells(inputs.prices, inputs.watchlist)
-        qualifying = prices.above_mean_cities_from_cells(cells, earlier["price_stats"], inputs.watchlist)
+        qualifying = prices.qualifying_city_ids(cells, earlier["price_stats"], inputs.watchlist)
         return demography.city_demographics(qualifying, inputs.cities, inputs.city_bridge,
                                             inputs.users, as_of_day)
     return extremes.city_price_extremes(earlier["city_demographics"], inputs.cities,

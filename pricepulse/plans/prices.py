@@ -48,6 +48,17 @@ def watched_ids(watchlist: DataFrame) -> DataFrame:
     return bounded_broadcast(ids, bound=watchlist)
 
 
+def watchlist_keys(watchlist: DataFrame) -> DataFrame:
+    """Non-null watched ids as the broadcast side of a semi join.
+
+    Repeated ids are left in: a semi join keeps each row once however
+    often its key repeats on the build side, so no distinct (and no
+    shuffle) is needed.
+    """
+    keys = watchlist.where(F.col("product_id").isNotNull()).select("product_id")
+    return bounded_broadcast(keys, bound=watchlist)
+
+
 def watched_prices(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Price rows of watched products with the parsed price.
 
@@ -55,7 +66,7 @@ def watched_prices(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     its rows, repeated price rows stay repeated.  Columns: rs_city_id,
     product_id, price.
     """
-    return (prices.join(watched_ids(watchlist), "product_id", "left_semi")
+    return (prices.join(watchlist_keys(watchlist), "product_id", "left_semi")
             .select("rs_city_id", "product_id", parse_price("price").alias("price")))
 
 
@@ -92,25 +103,35 @@ def price_stats(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     return price_stats_from_cells(watched_cells(prices, watchlist))
 
 
+def _cells_above_mean(cells: DataFrame, stats: DataFrame, watchlist: DataFrame | None) -> DataFrame:
+    thresholds = stats.where(F.col("avg_price").isNotNull()).select("product_id", "avg_price")
+    thresholds = bounded_broadcast(thresholds, bound=watchlist if watchlist is not None else thresholds)
+    return (cells.where(F.col("rs_city_id").isNotNull())
+            .join(thresholds, "product_id", "inner")
+            .where(F.col("hi").cast("double") > F.col("avg_price").cast("double")))
+
+
 def above_mean_cities_from_cells(cells: DataFrame, stats: DataFrame,
                                  watchlist: DataFrame | None = None) -> DataFrame:
     """Cities with a price above its product's rounded mean, from :func:`watched_cells`.
 
     A city has a row above the mean exactly when its largest price of that
     product is above it, so the test runs on the cells, not on the rows.
+    Cells are already one per (product, city), so counting them counts
+    distinct products.
     """
-    thresholds = stats.where(F.col("avg_price").isNotNull()).select("product_id", "avg_price")
-    thresholds = bounded_broadcast(thresholds, bound=watchlist if watchlist is not None else thresholds)
-    return (cells.where(F.col("rs_city_id").isNotNull())
-            .join(thresholds, "product_id", "inner")
-            .where(F.col("hi").cast("double") > F.col("avg_price").cast("double"))
-            .groupBy("rs_city_id")
-            .agg(F.count_distinct("product_id").alias("products_above")))
+    return (_cells_above_mean(cells, stats, watchlist)
+            .groupBy("rs_city_id").agg(F.count(F.lit(1)).alias("products_above")))
+
+
+def qualifying_city_ids(cells: DataFrame, stats: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
+    """Distinct ids of the cities that qualify for the demography report."""
+    return _cells_above_mean(cells, stats, watchlist).select("rs_city_id").distinct()
 
 
 def price_stats_decimal(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The first report with exact decimal prices, so half-cent means round up."""
-    watched = (prices.join(watched_ids(watchlist), "product_id", "left_semi")
+    watched = (prices.join(watchlist_keys(watchlist), "product_id", "left_semi")
                .select("product_id", parse_price_decimal("price").alias("price")))
     return (watched.groupBy("product_id")
             .agg(two_places(F.min("price")).alias("min_price"),
