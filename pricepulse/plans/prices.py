@@ -106,8 +106,7 @@ def price_stats(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
 def _cells_above_mean(cells: DataFrame, stats: DataFrame, watchlist: DataFrame | None) -> DataFrame:
     thresholds = stats.where(F.col("avg_price").isNotNull()).select("product_id", "avg_price")
     thresholds = bounded_broadcast(thresholds, bound=watchlist if watchlist is not None else thresholds)
-    return (cells.where(F.col("rs_city_id").isNotNull())
-            .join(thresholds, "product_id", "inner")
+    return (cells.join(thresholds, "product_id", "inner")
             .where(F.col("hi").cast("double") > F.col("avg_price").cast("double")))
 
 
@@ -120,12 +119,18 @@ def above_mean_cities_from_cells(cells: DataFrame, stats: DataFrame,
     Cells are already one per (product, city), so counting them counts
     distinct products.
     """
-    return (_cells_above_mean(cells, stats, watchlist)
+    return (_cells_above_mean(cells, stats, watchlist).where(F.col("rs_city_id").isNotNull())
             .groupBy("rs_city_id").agg(F.count(F.lit(1)).alias("products_above")))
 
 
 def qualifying_city_ids(cells: DataFrame, stats: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
-    """Distinct ids of the cities that qualify for the demography report."""
+    """Distinct ids of the cities that qualify for the demography report.
+
+    A null id may be among them; it matches no catalogue row downstream.
+    Leaving it unfiltered keeps this use of ``cells`` identical to the one
+    that computes ``stats``, so Spark reuses one exchange and reads
+    ``prices`` once.
+    """
     return _cells_above_mean(cells, stats, watchlist).select("rs_city_id").distinct()
 
 
