@@ -76,8 +76,8 @@ def watched_cells(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     Columns: product_id, rs_city_id, lo, hi (smallest and largest readable
     price), total (sum of readable prices as doubles) and n (readable rows).
     Both the statistics and the above-mean test are answered from these
-    cells, so ``prices`` is scanned once for the two, and the per-row work
-    is one map-side combined aggregate.
+    cells, so the per-row work is one map-side combined aggregate and only
+    cells (at most cities x products) are shuffled or joined.
     """
     return (watched_prices(prices, watchlist)
             .groupBy("product_id", "rs_city_id")
