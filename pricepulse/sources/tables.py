@@ -29,7 +29,9 @@ class Tables:
     """Lazy handles on the input tables of one data folder.
 
     Each table is one DataFrame object for the life of the handle, so a
-    size check of a fixed table runs once per job.
+    size check of a fixed table runs once per job.  A DataFrame keeps the
+    file listing it was created with, so take a new handle for each run
+    over a folder whose files change.
     """
 
     spark: SparkSession
