@@ -172,3 +172,14 @@ def test_city_with_only_a_null_location_has_no_users(spark):
     users = frame(spark, [(1, 0, 0, 1, 1, 99, 1)], USERS)
     got = {r["city_id"]: r["reason"] for r in demography.cities_without_residents(cities, bridge, users).collect()}
     assert got == {1: "no_users", 2: "no_users", 3: "no_location"}
+
+
+def test_tab_and_comma_inputs(spark, tmp_path):
+    users = tmp_path / "users.tsv"
+    users.write_text("1\t0\t-365\t2\t7\t101\t1\n2\t5\t\tx\t7\t101\n", encoding="utf-8")
+    got = [tuple(r) for r in read_delimited(spark, str(users), USERS, sep="\t").collect()]
+    assert got == [(1, 0, -365, 2, 7, 101, 1), (2, 5, None, None, 7, 101, None)]
+    watch = tmp_path / "watch.csv"
+    watch.write_text("10\n20,extra\n\nabc\n", encoding="utf-8")
+    got = [r[0] for r in read_delimited(spark, str(watch), WATCHLIST, sep=",").collect()]
+    assert got == [10, 20, None]
