@@ -33,9 +33,22 @@ def qualifying_cities(t: Tables) -> DataFrame:
     return prices.above_mean_cities_from_cells(cells, stats, t.watchlist)
 
 
+def settled_cells(t: Tables) -> DataFrame:
+    """The per-(product, city) cells of the watched prices, checkpointed once.
+
+    The statistics and the above-mean test both read the cells, but
+    Catalyst prunes each use to the aggregates it needs, so the two uses
+    never share an exchange and each would scan ``prices``.  The cells are
+    bounded by the catalogues, so writing them once is cheap at any scale
+    and halves the reads of ``prices``.
+    """
+    checkpoint_root(t.spark)
+    return prices.watched_cells(t.prices, t.watchlist).checkpoint()
+
+
 def qualifying_ids(t: Tables) -> DataFrame:
     """Distinct qualifying city ids (no per-city counts), the input of the demography report."""
-    cells = prices.watched_cells(t.prices, t.watchlist)
+    cells = settled_cells(t)
     return prices.qualifying_city_ids(cells, prices.price_stats_from_cells(cells), t.watchlist)
 
 

@@ -127,9 +127,6 @@ def qualifying_city_ids(cells: DataFrame, stats: DataFrame, watchlist: DataFrame
     """Distinct ids of the cities that qualify for the demography report.
 
     A null id may be among them; it matches no catalogue row downstream.
-    Leaving it unfiltered keeps this use of ``cells`` identical to the one
-    that computes ``stats``, so Spark reuses one exchange and reads
-    ``prices`` once.
     """
     return _cells_above_mean(cells, stats, watchlist).select("rs_city_id").distinct()
 
