@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     # share of the rows) instead of letting one task take all of it.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove the checkpoint files it wrote once nothing refers to
+    # them any more (iterative jobs checkpoint every round).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen rows, per-user first registrations) can grow with
     # the data; RocksDB keeps it on local disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
