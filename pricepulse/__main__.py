@@ -16,7 +16,7 @@ import argparse
 import inspect
 
 from pricepulse import jobs
-from pricepulse.plans import pipeline, shop
+from pricepulse.plans import report_chain, shop
 from pricepulse.session import build_session
 from pricepulse.sources import Tables, read_lines
 
@@ -54,8 +54,8 @@ def main(argv: list[str] | None = None) -> None:
             result.show(50, truncate=False)
     elif args.command == "reports":
         t = Tables(spark, args.tables_dir)
-        inputs = pipeline.ReportInputs(t.prices, t.watchlist, t.cities, t.city_bridge, t.users, t.products)
-        pipeline.run_reports(spark, inputs, args.out_dir, reuse=args.reuse).show(truncate=False)
+        inputs = report_chain.ReportInputs(t.prices, t.watchlist, t.cities, t.city_bridge, t.users, t.products)
+        report_chain.run_reports(spark, inputs, args.out_dir, reuse=args.reuse).show(truncate=False)
     else:
         joined = shop.run_shop_join(spark, read_lines(spark, args.price_lines), read_lines(spark, args.product_lines),
                                     args.out_dir, strict=not args.lenient)

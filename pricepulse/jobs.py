@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from pricepulse.plans import demography, extremes, models, pipeline, prices, quality, shop
+from pricepulse.plans import demography, extremes, models, prices, quality, report_chain, shop
 from pricepulse import streaming
-from pricepulse.plans.pipeline import ReportInputs
+from pricepulse.plans.report_chain import ReportInputs
 from pricepulse.session import checkpoint_root, fresh_folder
 from pricepulse.sources import Tables, read_report, write_report
 
@@ -95,14 +95,14 @@ def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report: lowest, highest and mean price per watched product, saved and read back."""
     t = _tables(spark, tables_dir)
     return saved_report(spark, "price_stats", prices.price_stats(t.prices, t.watchlist),
-                        pipeline.write_order("price_stats"))
+                        report_chain.write_order("price_stats"))
 
 
 def price_stats_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report with exact decimal arithmetic, saved and read back."""
     t = _tables(spark, tables_dir)
     return saved_report(spark, "price_stats_decimal", prices.price_stats_decimal(t.prices, t.watchlist),
-                        pipeline.write_order("price_stats"))
+                        report_chain.write_order("price_stats"))
 
 
 def above_mean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def city_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second report: demography of the cities with an above-mean price, saved and read back."""
     return saved_report(spark, "city_demographics", demographics_report(_tables(spark, tables_dir)),
-                        pipeline.write_order("city_demographics"))
+                        report_chain.write_order("city_demographics"))
 
 
 def city_demographics_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,7 +364,7 @@ def input_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.input_quality_report(t.prices, t.cities, t.products, t.users, t.city_bridge)
 
 
-# -- report pipeline -------------------------------------------------------------------
+# -- report chain ----------------------------------------------------------------------
 
 def report_inputs(t: Tables) -> ReportInputs:
     """The six report inputs of a table folder."""
@@ -375,14 +375,14 @@ def report_inputs(t: Tables) -> ReportInputs:
 def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all three reports to a new folder; one row per report with its row count."""
     t = _tables(spark, tables_dir)
-    summary = pipeline.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"))
+    summary = report_chain.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"))
     return summary.select("report", "row_count")
 
 
 def run_reports_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restartable run into a new folder: reports are reused only when finished."""
     t = _tables(spark, tables_dir)
-    return pipeline.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"), reuse=True)
+    return report_chain.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"), reuse=True)
 
 
 # -- streaming ---------------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from pricepulse.plans.pipeline import ReportInputs
+from pricepulse.plans.report_chain import ReportInputs
 from pricepulse.schemas import CITIES, CITY_BRIDGE, PRICES, PRODUCTS, SHOP_LINES, USERS, WATCHLIST
 
 CITY_ROWS = [("Alder", 1), ("Birch", 2), ("Cedar", 3), ("Dune", 4), ("Ель", 5), ("Fern", 6), ("Glen", 7)]

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from pricepulse.plans import demography, extremes, pipeline, prices, shop
+from pricepulse.plans import demography, extremes, prices, report_chain, shop
 from pricepulse.schemas import CITY_DEMOGRAPHICS, PRICE_STATS
 from pricepulse.sources import is_complete, latest_version, read_report
 from tests import fixture
@@ -108,7 +108,7 @@ def report_file_lines(spark, target):
 def test_run_reports_writes_the_golden_files(spark, inputs, tmp_path):
     out = str(tmp_path / "reports")
     summary = {r["report"]: (r["action"], r["row_count"])
-               for r in pipeline.run_reports(spark, inputs, out).collect()}
+               for r in report_chain.run_reports(spark, inputs, out).collect()}
     assert summary == {"price_stats": ("recomputed", 3), "city_demographics": ("recomputed", 4),
                        "city_price_extremes": ("recomputed", 5)}
     assert report_file_lines(spark, os.path.join(out, "price_stats")) == [
@@ -118,7 +118,7 @@ def test_run_reports_writes_the_golden_files(spark, inputs, tmp_path):
         "city;user_cnt;age_avg;men_cnt;women_cnt;men_share;women_share",
         "Cedar;4;32;1;2;0.25;0.50", "Birch;3;22;2;1;0.67;0.33",
         "Alder;2;49;1;1;0.50;0.50", "Ель;1;37;0;1;0.00;1.00"]
-    for name in pipeline.REPORT_ORDER:
+    for name in report_chain.REPORT_ORDER:
         assert is_complete(spark, os.path.join(out, name))
     back = read_report(spark, os.path.join(out, "city_demographics"), CITY_DEMOGRAPHICS)
     assert bag(back) == Counter(fixture.CITY_DEMOGRAPHICS)
@@ -126,14 +126,14 @@ def test_run_reports_writes_the_golden_files(spark, inputs, tmp_path):
 
 def test_resume_reuses_finished_reports_and_recomputes_after_a_partial_one(spark, inputs, tmp_path):
     out = str(tmp_path / "reports")
-    pipeline.run_reports(spark, inputs, out).collect()
-    again = {r["report"]: r["action"] for r in pipeline.run_reports(spark, inputs, out, reuse=True).collect()}
+    report_chain.run_reports(spark, inputs, out).collect()
+    again = {r["report"]: r["action"] for r in report_chain.run_reports(spark, inputs, out, reuse=True).collect()}
     assert set(again.values()) == {"reused"}
     # A stop in the middle of the second report leaves its version without a marker.
     os.remove(os.path.join(latest_version(spark, os.path.join(out, "city_demographics")).removeprefix("file:"),
                            "_SUCCESS"))
     resumed = {r["report"]: (r["action"], r["row_count"])
-               for r in pipeline.run_reports(spark, inputs, out, reuse=True).collect()}
+               for r in report_chain.run_reports(spark, inputs, out, reuse=True).collect()}
     assert resumed == {"price_stats": ("reused", 3), "city_demographics": ("recomputed", 4),
                        "city_price_extremes": ("recomputed", 5)}
     assert report_file_lines(spark, os.path.join(out, "city_demographics"))[1] == "Cedar;4;32;1;2;0.25;0.50"
