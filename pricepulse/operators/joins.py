@@ -28,11 +28,15 @@ def row_count(df: DataFrame) -> int:
     return _counted[df]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
                       bound: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` if ``bound`` (or ``df`` itself) has at most ``max_rows`` rows."""
+    """``broadcast(df)`` if ``bound`` (or ``df`` itself) has at most ``max_rows`` rows.
+
+    ``max_rows`` defaults to :data:`DEFAULT_BROADCAST_ROWS` as set at call time.
+    """
+    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
     rows = row_count(bound if bound is not None else df)
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if rows <= limit else df
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
