@@ -84,10 +84,11 @@ def watched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.watched_prices(t.prices, t.watchlist)
 
 
-def saved_report(spark: SparkSession, name: str, report: DataFrame, order_by=None) -> DataFrame:
+def saved_report(spark: SparkSession, name: str, report: DataFrame, order_by=None,
+                 bounded: bool = False) -> DataFrame:
     """Write ``report`` as a new report below the work area and return what was written."""
     target = fresh_folder(spark, name)
-    version = write_report(report, target, order_by=order_by)
+    version = write_report(report, target, order_by=order_by, bounded=bounded)
     return read_report(spark, target, report.schema, version=version)
 
 
@@ -95,14 +96,14 @@ def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report: lowest, highest and mean price per watched product, saved and read back."""
     t = _tables(spark, tables_dir)
     return saved_report(spark, "price_stats", prices.price_stats(t.prices, t.watchlist),
-                        report_chain.write_order("price_stats"))
+                        report_chain.write_order("price_stats"), bounded=True)
 
 
 def price_stats_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report with exact decimal arithmetic, saved and read back."""
     t = _tables(spark, tables_dir)
     return saved_report(spark, "price_stats_decimal", prices.price_stats_decimal(t.prices, t.watchlist),
-                        report_chain.write_order("price_stats"))
+                        report_chain.write_order("price_stats"), bounded=True)
 
 
 def above_mean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def city_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second report: demography of the cities with an above-mean price, saved and read back."""
     return saved_report(spark, "city_demographics", demographics_report(_tables(spark, tables_dir)),
-                        report_chain.write_order("city_demographics"))
+                        report_chain.write_order("city_demographics"), bounded=True)
 
 
 def city_demographics_all(spark: SparkSession, tables_dir: str) -> DataFrame:

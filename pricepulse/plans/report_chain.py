@@ -83,7 +83,9 @@ def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse:
             actions[name] = "reused"
         else:
             still_reusing = False
-            version = write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name))
+            # Statistics and demographics have one row per product or city name.
+            version = write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name),
+                                   bounded=name != "city_price_extremes")
             actions[name] = "recomputed"
         earlier[name] = read_report(spark, path, REPORTS[name], version=version)
     summaries = [
