@@ -199,15 +199,20 @@ def unmatched_user_locations(users: DataFrame, city_bridge: DataFrame) -> DataFr
 
 
 def frequent_user_locations(users: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Locations holding at least ``min_share`` of all located profile rows.
+    """Locations holding at least ``min_share`` of all located profile rows, in bounded memory.
 
-    Counts are exact: a map-side combined count per location, whose total
-    is read back through a scalar subquery, so nothing passes through the
-    driver and a hot location costs one partial row per task.
+    A frequent-items sketch (``freqItems``, bounded counters per task) with
+    support ``min_share / 2`` yields at most ``2 / min_share`` candidates that
+    include every location above the share; only those candidates are then
+    counted exactly, through a broadcast join, and compared with the exact
+    total.  No per-location state is kept for the other locations.
     """
-    counts = (users.where(F.col("id_location").isNotNull())
+    located = users.where(F.col("id_location").isNotNull()).select("id_location")
+    sketch = located.freqItems(["id_location"], support=min_share / 2)
+    candidates = F.broadcast(sketch.select(F.explode("id_location_freqItems").alias("id_location")))
+    counts = (located.join(candidates, "id_location", "left_semi")
               .groupBy("id_location").agg(F.count(F.lit(1)).alias("approx_rows")))
-    total = counts.agg(F.sum("approx_rows")).scalar()
+    total = located.agg(F.count(F.lit(1))).scalar()
     return (counts.withColumn("total_rows", total)
             .where(F.col("approx_rows") >= F.lit(min_share) * F.col("total_rows"))
             .select("id_location", "approx_rows", "total_rows",
