@@ -173,3 +173,22 @@ def test_city_price_dispersion_matches_brute_force(spark, folder):
         assert r["stddev_price"] == pytest.approx(sd, rel=1e-6, abs=1e-6)
         if mean != 0:
             assert r["variation"] == pytest.approx(sd / mean, rel=1e-6, abs=1e-9)
+
+
+def test_city_clusters_separate_planted_price_levels(spark):
+    from pricepulse.schemas import CITIES, PRICES
+    # Made-up prices: cities 1-3 sell every product at about half the price of cities 4-6.
+    rows = []
+    for city in range(1, 7):
+        level = 1.0 if city <= 3 else 2.0
+        for product in range(1, 9):
+            for k in range(3):
+                rows.append((city, product, f"{level * (10 + product) + 0.01 * k:.2f}".replace(".", ",")))
+    p = spark.createDataFrame(rows, PRICES)
+    cities = spark.createDataFrame([(f"c{i}", i) for i in range(1, 7)], CITIES)
+    got = {r["rs_city_id"]: r for r in models.city_price_clusters(p, cities, k=2).collect()}
+    low = {got[i]["cluster"] for i in (1, 2, 3)}
+    high = {got[i]["cluster"] for i in (4, 5, 6)}
+    assert len(low) == 1 and len(high) == 1 and low != high
+    assert all(got[i]["price_level"] < 1 for i in (1, 2, 3)) and all(got[i]["price_level"] > 1 for i in (4, 5, 6))
+    assert all(got[i]["products"] == 8 and got[i]["city"] == f"c{i}" for i in got)
