@@ -134,6 +134,12 @@ def watched_product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.watched_product_coverage(t.prices, t.watchlist, t.products)
 
 
+def watched_product_city_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price of each watched product in each city, one map per product."""
+    t = _tables(spark, tables_dir)
+    return prices.watched_product_city_matrix(t.prices, t.watchlist)
+
+
 def city_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regional price level of each city over the watched products."""
     t = _tables(spark, tables_dir)

@@ -313,3 +313,19 @@ def city_price_dispersion(prices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readable_rows"), F.avg("price").alias("mean_price"),
         F.stddev_pop("price").alias("stddev_price"))
     return figures.withColumn("variation", F.try_divide(F.col("stddev_price"), F.col("mean_price")))
+
+
+def watched_product_city_matrix(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """One row per watched product: its mean readable price in each reporting city, as a map.
+
+    Columns: product_id, cities (number of cities with a readable price)
+    and city_means (rs_city_id -> mean price as a double).  Each map holds
+    at most one entry per catalogue city, so gathering it per product is
+    bounded by the city catalogue, not by the number of price rows.
+    """
+    cells = (watched_cells(prices, watchlist)
+             .where(F.col("rs_city_id").isNotNull() & (F.col("n") > 0))
+             .select("product_id", "rs_city_id", (F.col("total") / F.col("n")).alias("mean_price")))
+    return cells.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.map_from_entries(F.collect_list(F.struct("rs_city_id", "mean_price"))).alias("city_means"))

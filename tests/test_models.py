@@ -192,3 +192,24 @@ def test_city_clusters_separate_planted_price_levels(spark):
     assert len(low) == 1 and len(high) == 1 and low != high
     assert all(got[i]["price_level"] < 1 for i in (1, 2, 3)) and all(got[i]["price_level"] > 1 for i in (4, 5, 6))
     assert all(got[i]["products"] == 8 and got[i]["city"] == f"c{i}" for i in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_watched_city_matrix_matches_brute_force(spark, folder):
+    watched = jobs.watched_prices(spark, data_dir(folder)).collect()
+    sums = defaultdict(lambda: [0.0, 0])
+    for r in watched:
+        if r["rs_city_id"] is not None and r["price"] is not None:
+            cell = sums[(r["product_id"], r["rs_city_id"])]
+            cell[0] += float(r["price"])
+            cell[1] += 1
+    expected = defaultdict(dict)
+    for (product, city), (total, n) in sums.items():
+        expected[product][city] = total / n
+    got = {r["product_id"]: r for r in jobs.watched_product_city_matrix(spark, data_dir(folder)).collect()}
+    assert set(got) == set(expected)
+    for product, means in expected.items():
+        assert got[product]["cities"] == len(means)
+        assert set(got[product]["city_means"]) == set(means)
+        for city, mean in means.items():
+            assert got[product]["city_means"][city] == pytest.approx(mean, rel=1e-9)
