@@ -54,3 +54,28 @@ def test_preview_is_the_first_ten_in_key_text_order(spark, folder):
     preview = [tuple(r) for r in jobs.shop_join_preview(spark, data_dir(folder)).collect()]
     assert [str(k) for k, _, _ in preview] == keys
     assert not Counter(preview) - Counter(joined)
+
+
+def test_parallel_ordered_write_concatenates_in_key_text_order(spark, tmp_path):
+    import os
+    from pricepulse.plans import shop
+    from pricepulse.sources import read_table
+    joined = shop.shop_join_lenient(read_table(spark, data_dir("odd"), "shop_price_lines"),
+                                    read_table(spark, data_dir("odd"), "shop_product_lines"))
+    out = str(tmp_path / "joined")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        shop.write_joined(joined.repartition(5), out, single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    lines = []
+    for name in parts:
+        with open(os.path.join(out, name), encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    keys = [line.split("\t")[0] for line in lines]
+    assert len(parts) > 1
+    assert keys == sorted(keys)
+    assert len(lines) == joined.count()
