@@ -33,7 +33,7 @@ def extreme_cities(demographics: DataFrame) -> DataFrame:
     """Cities of the demography report at any extreme, flagged by which ones.
 
     The bounds are scalar subqueries over the report, evaluated inside the
-    plan rather than collected by the driver.
+    plan rather than collected to the Spark driver.
     """
     bounds = demographic_bounds(demographics)
 
