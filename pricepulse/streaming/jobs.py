@@ -64,14 +64,14 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- price statistics -----------------------------------------------------------------------
 
 def price_stats_stream(spark: SparkSession, prices_path: str, watchlist: DataFrame,
-                       out_dir: str, checkpoint_dir: str) -> DataFrame:
+                       out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the watched-product statistics current; return the latest snapshot.
 
     State per product holds min, max, sum and count of readable prices; after
     each batch the full current statistics are published.
     """
-    rows = (stream_table(spark, prices_path, "prices")
-            .join(prices.watched_ids(watchlist), "product_id", "left_semi")
+    rows = (stream_table(spark, prices_path, "prices", max_files_per_trigger)
+            .join(prices.watchlist_keys(watchlist), "product_id", "left_semi")
             .select("product_id", parse_price("price").alias("price")))
     state = rows.groupBy("product_id").agg(
         F.min("price").alias("lo"), F.max("price").alias("hi"),
@@ -89,7 +89,8 @@ def price_stats_stream(spark: SparkSession, prices_path: str, watchlist: DataFra
 
 def city_demographics_stream(spark: SparkSession, users_path: str, qualifying: DataFrame,
                              cities: DataFrame, city_bridge: DataFrame, out_dir: str,
-                             checkpoint_dir: str, as_of_day: int = AS_OF_DAY) -> DataFrame:
+                             checkpoint_dir: str, as_of_day: int = AS_OF_DAY,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the demography report current as profiles arrive; return the latest snapshot.
 
     Qualifying cities come from the fixed price tables.  The state per city
@@ -98,7 +99,7 @@ def city_demographics_stream(spark: SparkSession, users_path: str, qualifying: D
     """
     locations = demography.location_map(qualifying, cities, city_bridge)
     locations = bounded_broadcast(locations, bound=demography.location_map(None, cities, city_bridge))
-    users = stream_table(spark, users_path, "users")
+    users = stream_table(spark, users_path, "users", max_files_per_trigger)
     rows = users.join(locations, users["id_location"] == locations["ok_city_id"], "inner")
     state = rows.groupBy("city").agg(
         F.count("gender").alias("user_cnt"),
@@ -121,14 +122,15 @@ def city_demographics_stream(spark: SparkSession, users_path: str, qualifying: D
 # -- shop join ------------------------------------------------------------------------------
 
 def shop_join_stream(spark: SparkSession, price_lines_path: str, product_lines: DataFrame,
-                     out_dir: str, checkpoint_dir: str) -> DataFrame:
+                     out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Join arriving price lines with the fixed product lines; bad lines go aside.
 
     Two queries share the source: joined rows go to ``{out_dir}/joined`` and
     malformed price lines with their reason to ``{out_dir}/bad_lines``, both
     through the exactly-once file sink.  Returns all joined rows so far.
     """
-    classified = shop.classify_lines(stream_table(spark, price_lines_path, "shop_price_lines"),
+    classified = shop.classify_lines(stream_table(spark, price_lines_path, "shop_price_lines",
+                                                  max_files_per_trigger),
                                      shop.PRICE_LINE_RULES)
     good = (classified.where(F.col("reason").isNull())
             .select("product_id", F.col("value").alias("price")))
@@ -163,9 +165,10 @@ def distinct_within_batches(df: DataFrame) -> DataFrame:
     return df.mapInArrow(distinct, df.schema)
 
 
-def user_dedup(spark: SparkSession, users_path: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def user_dedup(spark: SparkSession, users_path: str, out_dir: str, checkpoint_dir: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each distinct profile row once, remembering seen rows across restarts."""
-    users = distinct_within_batches(stream_table(spark, users_path, "users"))
+    users = distinct_within_batches(stream_table(spark, users_path, "users", max_files_per_trigger))
     run_to_end(users.dropDuplicates(users.columns).writeStream.format("parquet")
                .outputMode("append")
                .option("checkpointLocation", checkpoint_dir)
@@ -173,14 +176,15 @@ def user_dedup(spark: SparkSession, users_path: str, out_dir: str, checkpoint_di
     return spark.read.parquet(out_dir)
 
 
-def registrations_daily(spark: SparkSession, users_path: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def registrations_daily(spark: SparkSession, users_path: str, out_dir: str, checkpoint_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct registrations per UTC day, counting late and out-of-order rows.
 
     The stream keeps each user's earliest registration time as state and
     appends every change to a log (one folder per batch id); the daily
     counts are the log's latest value per user, grouped by day.
     """
-    users = stream_table(spark, users_path, "users")
+    users = stream_table(spark, users_path, "users", max_files_per_trigger)
     firsts = (users.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull())
               .groupBy("user_id").agg(F.min("create_date").alias("create_date")))
     run_to_end(firsts.writeStream.outputMode("update")
@@ -196,12 +200,12 @@ def registrations_daily(spark: SparkSession, users_path: str, out_dir: str, chec
 # -- alerts ---------------------------------------------------------------------------------
 
 def above_mean_alerts(spark: SparkSession, prices_path: str, stats: DataFrame, watchlist: DataFrame,
-                      out_dir: str, checkpoint_dir: str) -> DataFrame:
+                      out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag arriving price rows above their product's mean from the fixed ``stats``.
 
     Alerts are appended exactly once across restarts; returns all so far.
     """
-    arriving = stream_table(spark, prices_path, "prices")
+    arriving = stream_table(spark, prices_path, "prices", max_files_per_trigger)
     alerts = (prices.above_mean_prices(arriving, stats, watchlist)
               .withColumn("excess", F.col("price").cast("double") - F.col("avg_price").cast("double")))
     run_to_end(alerts.writeStream.format("parquet").outputMode("append")

@@ -97,3 +97,14 @@ def test_above_mean_alerts_are_emitted_once(spark, tables, tmp_path):
     expected = prices.above_mean_prices(tables("prices"), stats, tables("watchlist"))
     assert bag(result.drop("excess")) == bag(expected)
     assert result.where(F.col("excess") <= 0).count() == 0
+
+
+def test_one_file_per_batch_gives_the_same_statistics(spark, tables, tmp_path):
+    folder = str(tmp_path / "prices-files")
+    tables("prices").repartition(4).write.parquet(folder)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    result = streaming.price_stats_stream(spark, folder, tables("watchlist"), out, ckpt, max_files_per_trigger=1)
+    assert bag(result) == bag(prices.price_stats(tables("prices"), tables("watchlist")))
+    # One snapshot folder per micro-batch: four files gave four batches.
+    import os
+    assert len([d for d in os.listdir(out) if d.startswith("batch-")]) == 4
