@@ -183,3 +183,18 @@ def test_tab_and_comma_inputs(spark, tmp_path):
     watch.write_text("10\n20,extra\n\nabc\n", encoding="utf-8")
     got = [r[0] for r in read_delimited(spark, str(watch), WATCHLIST, sep=",").collect()]
     assert got == [10, 20, None]
+
+
+def test_registration_months_ignore_the_session_time_zone(spark):
+    # Made-up registrations one millisecond either side of a UTC month boundary.
+    boundary = 1_667_260_800_000  # 2022-11-01T00:00:00Z
+    users = frame(spark, [(1, boundary - 1, None, 1, 1, 1, 1), (2, boundary, None, 1, 1, 1, 1),
+                          (2, boundary + 5, None, 1, 1, 1, 1)], USERS)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        west = sorted(tuple(r) for r in demography.registrations_by_month(users).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    import datetime as dt
+    assert west == [(dt.date(2022, 10, 1), False, 1), (dt.date(2022, 11, 1), True, 1)]
