@@ -4,8 +4,9 @@ Every job reads its growing table with ``readStream`` from a folder of
 Parquet files, keeps its progress and state in a checkpoint folder so a
 restart resumes without recounting, and writes through a sink that is
 exactly-once across restarts: the file sink (its commit log), or
-``foreachBatch`` writes of a new folder per batch attempt that readers fold (the newest
-complete snapshot, or an idempotent minimum over a change log).
+``foreachBatch`` writes of a new folder per batch attempt, of which readers take the newest
+complete snapshot.  Per-user state (first registrations) is read back from the checkpoint with
+Spark's state data source.
 """
 
 from pricepulse.streaming.jobs import (above_mean_alerts, city_demographics_stream,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -180,18 +181,26 @@ def registrations_daily(spark: SparkSession, users_path: str, out_dir: str, chec
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct registrations per UTC day, counting late and out-of-order rows.
 
-    The stream keeps each user's earliest registration time as state and
-    appends every change to a log (one folder per batch id); the daily
-    counts are the log's latest value per user, grouped by day.
+    The stream keeps each user's earliest registration time as aggregation
+    state in its checkpoint; a late row with an earlier time simply lowers
+    that user's state.  The daily counts are read from the committed state
+    itself (Spark's state data source), so no change log accumulates and the
+    read is one row per user.  ``out_dir`` is not needed by this job and is
+    accepted for a uniform signature.
     """
     users = stream_table(spark, users_path, "users", max_files_per_trigger)
     firsts = (users.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull())
               .groupBy("user_id").agg(F.min("create_date").alias("create_date")))
-    run_to_end(firsts.writeStream.outputMode("update")
-               .option("checkpointLocation", checkpoint_dir)
-               .foreachBatch(_publish_by_batch(out_dir)))
-    log = spark.read.parquet(f"{out_dir}/batch-*")
-    latest = log.groupBy("user_id").agg(F.min("create_date").alias("create_date"))
+    run_to_end(firsts.writeStream.outputMode("update").format("noop")
+               .option("checkpointLocation", checkpoint_dir))
+    schema = "day date, registrations long"
+    try:
+        state = spark.read.format("statestore").load(checkpoint_dir)
+        value = state.select("value.*").columns[0]
+        latest = state.select(F.col("key.user_id").alias("user_id"),
+                              F.col(f"value.{value}").alias("create_date"))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     day = F.date_from_unix_date(
         ((F.col("create_date") - F.pmod("create_date", F.lit(86_400_000))) / F.lit(86_400_000)).cast("int"))
     return latest.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("registrations"))
