@@ -24,11 +24,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def qualifying_cities(t: Tables) -> DataFrame:
-    """Distinct price-city ids where a watched product is above its mean.
+    """Distinct price-city ids where a watched product is above its mean, with product counts.
 
-    The statistics and the test share one pass over ``prices``.
+    The statistics and the test read the same checkpointed cells.
     """
-    cells = prices.watched_cells(t.prices, t.watchlist)
+    cells = settled_cells(t)
     stats = prices.price_stats_from_cells(cells)
     return prices.above_mean_cities_from_cells(cells, stats, t.watchlist)
 
