@@ -23,7 +23,7 @@ from pricepulse.llm.text_arrays import mixed, parts, text_rows, word_starts
 
 BLOCK_WORDS = 1024
 SHARDS = 64
-DOCUMENTS_PER_GROUP = 50_000
+DOCUMENTS_PER_GROUP = 5_000
 """Documents whose words are laid on end in one sorted group."""
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.llm import byte_pairs, mixing, substrings
+from pricepulse.llm import byte_pairs, mixing, near_duplicates, neighbours, page_text, substrings
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,19 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the passages removed that an earlier document has as well."""
     return substrings.without_shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, named by its smallest id."""
+    return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector, searched among all."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.page_texts(_table(spark, tables_dir, "pages"))
