@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pricepulse.llm.components import component_labels
 from pricepulse.llm.storage import settled
-from pricepulse.llm.text_arrays import mixed, parts, range_hashes, text_rows, word_starts, IS_SPACE
+from pricepulse.llm.text_arrays import IS_SPACE, mixed, parts, range_hashes, text_rows, word_starts
+from pricepulse.operators import bounded_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -135,7 +136,7 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets have the Jaccard similarity."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = bounded_broadcast(settled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared"))
     sets = settled(_shingle_sets(documents.select("doc_id", "text").join(needed, "doc_id", "left_semi")), "shingles")
     both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a"))
@@ -143,6 +144,12 @@ def _similar(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataF
     return both.where(common >= F.lit(similarity) * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _ordered(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """The different pairs (a, b) of two columns, smaller id first."""
+    return (rows.where(F.col(one) != F.col(other))
+            .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct())
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS,
                            band_rows: int = BAND_ROWS) -> DataFrame:
     """doc_id and class_id of every document: classes are linked by pairs of the given similarity or more.
@@ -151,10 +158,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     a class of its own, as is every text without words (null, empty, blank).
 
     Documents with the same shingles are one text from the start.  In each
-    bucket of a band every text is first compared with the one of smallest id.
-    Only where a bucket then still holds texts of different classes are these
-    compared with one another, so a group of many copies costs as many
-    comparisons as it has members and no link is lost.
+    bucket of a band every text is first compared with the one that meets most
+    others over all its buckets, which in a group of edited copies is the text
+    they were made from.  Only where a bucket then still holds texts of
+    different classes are these compared with one another, so a group of many
+    copies costs about as many comparisons as it has members and no link is lost.
     """
     signed = settled(_signed(documents, bands, band_rows), "signatures")
     texts = signed.groupBy("content", "content2").agg(F.min("doc_id").alias("text_id"))
@@ -162,22 +170,22 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     copies = settled(copies, "texts")
     members = (signed.join(copies.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi")
                .select("doc_id", F.explode("keys").alias("key")))
-    crowded = (members.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"))
-               .where("a < last").select("key", "a"))
-    buckets = settled(members.join(crowded, "key").select("key", "a", F.col("doc_id").alias("b")), "buckets")
-
-    linked = settled(_similar(buckets.where("a < b").select("a", "b").distinct(), documents, similarity), "links")
+    crowded = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = settled(members.join(crowded, "key"), "buckets")
+    met = buckets.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    leaders = (buckets.join(met, "doc_id").groupBy("key")
+               .agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("leader")))
+    tried = settled(_ordered(buckets.join(leaders, "key"), "leader", "doc_id"), "pairs")
+    linked = settled(_similar(tried, documents, similarity), "links")
     labels = component_labels(linked)
 
-    placed = (buckets.select("key", F.col("b").alias("doc_id")).join(labels, "doc_id", "left")
+    placed = (buckets.select("key", "doc_id").join(labels, "doc_id", "left")
               .select("key", "doc_id", F.coalesce("label", "doc_id").alias("label")))
     unsettled = (placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low < high").select("key"))
     open_ = settled(placed.join(unsettled, "key"), "unsettled")
     others = open_.select("key", F.col("doc_id").alias("other"), F.col("label").alias("other_label"))
-    pairs = (open_.join(others, "key").where("label < other_label")
-             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
-    tried = buckets.where("a < b").select("a", "b").distinct()
+    pairs = _ordered(open_.join(others, "key").where("label < other_label"), "doc_id", "other")
     more = settled(_similar(settled(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), documents, similarity), "links")
     labels = component_labels(linked.unionByName(more))
 
@@ -189,5 +197,6 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
 
 def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` that name their class: one of each group of near copies stays."""
-    kept = near_duplicate_classes(documents, **options).where("doc_id = class_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    copies = near_duplicate_classes(documents, **options).where("doc_id <> class_id").select("doc_id").distinct()
+    return documents.join(bounded_broadcast(settled(copies, "copies")), "doc_id", "left_anti").select(
+        *[f"`{c}`" for c in documents.columns])

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.llm import byte_pairs, mixing, near_duplicates, neighbours, page_text, substrings
+from pricepulse.llm import byte_pairs, language, mixing, near_duplicates, neighbours, page_text, quality, substrings
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones that are not held out."""
+    return quality.quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document as its text shows it."""
+    return language.document_languages(_table(spark, tables_dir, "documents"))

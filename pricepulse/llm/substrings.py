@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pricepulse.llm.storage import settled
 from pricepulse.llm.text_arrays import mixed, parts, range_hashes, text_rows, word_starts
 
 NEIGHBOURS = 12
@@ -81,11 +82,12 @@ def without_shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS
     ``n_chars``, where there is such a column, is counted anew.
 
     Only digests of chunks, never texts, meet by content: a partial minimum and
-    maximum per task first, then a join whose hot digests Spark can split.
+    maximum per task first, then a join whose hot digests Spark can split,
+    because the shared digests are stored before it.
     """
-    shared = (document_chunks(documents).groupBy("digest")
-              .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").select("digest", "first_id"))
+    shared = settled(document_chunks(documents).groupBy("digest")
+                     .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                     .where("first_id < last_id").select("digest", "first_id"), "shared-chunks")
     repeats = document_chunks(documents).join(shared, "digest").where("doc_id > first_id")
     spans = repeats.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
