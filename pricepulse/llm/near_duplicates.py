@@ -28,6 +28,9 @@ BANDS = 40
 BAND_ROWS = 8
 """40 bands of 8 registers miss one pair in 1,500 at similarity 0.8 and fewer above."""
 
+SLACK = 4.5
+"""Standard deviations by which register bits may understate a pair's similarity (3 in a million do more)."""
+
 
 def shingles(data: np.ndarray, starts: np.ndarray, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``words`` words, sorted per row, and where each row's hashes start.
@@ -88,7 +91,10 @@ def registers(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
 
 
 def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """doc_id, content (a digest of the words) and one key per band; texts without words are left out."""
+    """Per document: content (a digest of its shingles), one key per band, and the lowest bit of every register.
+
+    Texts without words are left out.
+    """
     salts = mixed(np.arange(1, bands + 1))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +109,11 @@ def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
             for i in range(2):
                 content[i] = np.add.reduceat(mixed(mixed(hashes + np.uint64(i)) + position), offsets[some])
             own = np.concatenate([[0], np.cumsum(np.diff(offsets)[some])])
-            found = registers(hashes, own, bands * band_rows).reshape(len(some), bands, band_rows)
+            found = registers(hashes, own, bands * band_rows)
+            bits = np.zeros((len(some), -(-found.shape[1] // 64) * 64), dtype=np.uint8)
+            bits[:, :found.shape[1]] = found & np.uint64(1)
+            bits = np.packbits(bits, axis=1).view(np.int64)
+            found = found.reshape(len(some), bands, band_rows)
             keys = np.tile(salts, (len(some), 1))
             for k in range(band_rows):
                 keys = mixed(keys * np.uint64(3) + found[:, :, k])
@@ -111,11 +121,13 @@ def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
                 [part.column("doc_id").take(pa.array(some)), pa.array(content[0].view(np.int64)),
                  pa.array(content[1].view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)),
-                                          pa.array(keys.view(np.int64).ravel()))],
-                names=["doc_id", "content", "content2", "keys"])
+                                          pa.array(keys.view(np.int64).ravel())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32)),
+                                          pa.array(bits.ravel()))],
+                names=["doc_id", "content", "content2", "keys", "bits"])
 
     return (documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInArrow(sign, "doc_id long, content long, content2 long, keys array<long>"))
+            .mapInArrow(sign, "doc_id long, content long, content2 long, keys array<long>, bits array<long>"))
 
 
 def _shingle_sets(documents: DataFrame) -> DataFrame:
@@ -165,7 +177,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     copies costs about as many comparisons as it has members and no link is lost.
     """
     signed = settled(_signed(documents, bands, band_rows), "signatures")
-    texts = signed.groupBy("content", "content2").agg(F.min("doc_id").alias("text_id"))
+    texts = settled(signed.groupBy("content", "content2").agg(F.min("doc_id").alias("text_id")), "texts")
     copies = signed.select("doc_id", "content", "content2").join(texts, ["content", "content2"]).select("doc_id", "text_id")
     copies = settled(copies, "texts")
     members = (signed.join(copies.where("doc_id = text_id").select("doc_id"), "doc_id", "left_semi")
@@ -183,9 +195,17 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
               .select("key", "doc_id", F.coalesce("label", "doc_id").alias("label")))
     unsettled = (placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low < high").select("key"))
-    open_ = settled(placed.join(unsettled, "key"), "unsettled")
-    others = open_.select("key", F.col("doc_id").alias("other"), F.col("label").alias("other_label"))
-    pairs = _ordered(open_.join(others, "key").where("label < other_label"), "doc_id", "other")
+    words = -(-bands * band_rows // 64)
+    open_ = settled(placed.join(unsettled, "key").join(signed.select("doc_id", "bits"), "doc_id")
+                    .select("key", "doc_id", "label", *[F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(words)]),
+                    "unsettled")
+    others = open_.select(*[F.col(c).alias(c if c == "key" else f"other_{c}") for c in open_.columns])
+    # Of two texts' register bits, half of (1 - similarity) differ on average.
+    size, share = bands * band_rows, (1 - similarity) / 2
+    most = size * share + SLACK * (size * share * (1 - share)) ** 0.5
+    differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(words))
+    pairs = _ordered(open_.join(others, (open_["key"] == others["key"]) & (F.col("label") < F.col("other_label"))
+                                & (differing <= most)), "doc_id", "other_doc_id")
     more = settled(_similar(settled(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), documents, similarity), "links")
     labels = component_labels(linked.unionByName(more))
 
