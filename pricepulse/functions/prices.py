@@ -14,6 +14,15 @@ def _text(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _digits(text: Column | str) -> Column:
+    """Price text with a decimal dot; null if it holds a Latin letter.
+
+    The cast alone would read words such as ``NaN`` and ``Infinity`` and
+    suffixes such as ``10d`` as numbers.
+    """
+    return F.when(~_text(text).rlike("[A-Za-z]"), F.translate(_text(text), ",", "."))
+
+
 def parse_price(text: Column | str) -> Column:
     """Price text with a decimal comma read as a 32-bit float.
 
@@ -21,12 +30,12 @@ def parse_price(text: Column | str) -> Column:
     allowed.  Grouped digits (``1 234,50`` or ``1.234,50``), words, empty and
     null text give null, so one bad row never fails a job.
     """
-    return F.translate(_text(text), ",", ".").try_cast("float")
+    return _digits(text).try_cast("float")
 
 
 def parse_price_decimal(text: Column | str) -> Column:
     """Price text read as an exact decimal with four fractional digits."""
-    return F.translate(_text(text), ",", ".").try_cast(EXACT_PRICE)
+    return _digits(text).try_cast(EXACT_PRICE)
 
 
 def two_places(value: Column | str) -> Column:

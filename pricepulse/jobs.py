@@ -69,13 +69,13 @@ def settled_demographics(t: Tables) -> DataFrame:
 
 # -- prices -----------------------------------------------------------------
 
-def load_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_prices(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
     """Every price row with its text and its parsed price.
 
-    The count of unreadable price texts is observed as metric
-    ``unreadable_prices`` of the Observation named ``load_prices``.
+    Pass an ``observation`` to get the count of unreadable price texts as its
+    metric ``unreadable_prices`` once the result has been computed.
     """
-    return prices.load_prices(_tables(spark, tables_dir).prices, Observation("load_prices"))
+    return prices.load_prices(_tables(spark, tables_dir).prices, observation or Observation())
 
 
 def watched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,11 +84,10 @@ def watched_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.watched_prices(t.prices, t.watchlist)
 
 
-def saved_report(spark: SparkSession, name: str, report: DataFrame, order_by=None,
-                 bounded: bool = False) -> DataFrame:
+def saved_report(spark: SparkSession, name: str, report: DataFrame, order_by=None) -> DataFrame:
     """Write ``report`` as a new report below the work area and return what was written."""
     target = fresh_folder(spark, name)
-    version = write_report(report, target, order_by=order_by, bounded=bounded)
+    version = write_report(report, target, order_by=order_by)
     return read_report(spark, target, report.schema, version=version)
 
 
@@ -96,14 +95,14 @@ def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report: lowest, highest and mean price per watched product, saved and read back."""
     t = _tables(spark, tables_dir)
     return saved_report(spark, "price_stats", prices.price_stats(t.prices, t.watchlist),
-                        report_chain.write_order("price_stats"), bounded=True)
+                        report_chain.write_order("price_stats"))
 
 
 def price_stats_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First report with exact decimal arithmetic, saved and read back."""
     t = _tables(spark, tables_dir)
     return saved_report(spark, "price_stats_decimal", prices.price_stats_decimal(t.prices, t.watchlist),
-                        report_chain.write_order("price_stats"), bounded=True)
+                        report_chain.write_order("price_stats"))
 
 
 def above_mean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +189,7 @@ def city_residents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second report: demography of the cities with an above-mean price, saved and read back."""
     return saved_report(spark, "city_demographics", demographics_report(_tables(spark, tables_dir)),
-                        report_chain.write_order("city_demographics"), bounded=True)
+                        report_chain.write_order("city_demographics"))
 
 
 def city_demographics_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,8 +394,8 @@ def run_reports_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streaming ---------------------------------------------------------------------------------
 
 def _arrivals(tables_dir: str, name: str) -> str:
-    """Files of table ``name`` arriving in ``tables_dir``: ``name.parquet`` and any ``name*.parquet``."""
-    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    """Where the files of table ``name`` arrive: the same place that the batch jobs read."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:

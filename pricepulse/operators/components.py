@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pricepulse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
+def connected_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Component labels of both sides: ``(left, label)`` and ``(right, label)`` frames.
 
     Null ids and repeated edges are ignored.
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
     pairs = (edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
              .select(left, right).distinct().checkpoint())
     right_labels = pairs.select(right).distinct().withColumn("label", F.col(right)).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         left_labels = (pairs.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label")))
         updated = (pairs.join(left_labels, left).groupBy(right).agg(F.min("label").alias("label"))
                    .checkpoint())
@@ -35,8 +35,6 @@ def connected_components(edges: DataFrame, left: str, right: str, max_rounds: in
         right_labels = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
     left_labels = (pairs.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
                    .checkpoint())
     return left_labels, right_labels

@@ -15,6 +15,8 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepulse.session import checkpoint_root
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 """Largest row count that is broadcast to every executor."""
 
@@ -39,29 +41,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
     return F.broadcast(df) if rows <= limit else df
 
 
-def skew_join(big: DataFrame, small: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys of ``big`` across tasks.
+def skew_join(left: DataFrame, right: DataFrame, key: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Inner equi-join on ``key`` that spreads keys with very many joined rows over tasks.
 
-    A key of ``big`` with more than ``rows_per_bucket`` rows is hot.  There
-    are at most ``rows(big) / rows_per_bucket`` hot keys, one short row
-    each, so their table is broadcast.  A hot key's rows in ``big`` are
-    spread over ``ceil(rows / rows_per_bucket)`` salt buckets by a
-    deterministic hash of the row position, and its rows in ``small`` are
-    copied once per bucket, so every pair still meets exactly once.  Cold
-    keys join as usual.  The result has the columns of both sides, ``key``
-    once.
+    A key that joins to more than ``rows_per_bucket`` rows is hot, whichever side
+    its lines are on.  Its lines of both sides are dealt over a grid: a left row falls in one grid row and is
+    copied to every grid column, a right row the other way round, so each pair
+    meets exactly once.  The larger side is cut into more parts.  The table of
+    hot keys is stored once and broadcast only if it is small.  The result
+    has the columns of both sides, ``key`` once.
     """
-    hot = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > rows_per_bucket)
-           .select(key, F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("int").alias("_buckets")))
-    hot = F.broadcast(hot)
+    checkpoint_root(left.sparkSession)
+
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
+
+    tasks = F.ceil(F.col("_l") * F.col("_r") / F.lit(rows_per_bucket))
+    across = F.least(F.col("_l"), F.greatest(F.lit(1.0), F.ceil(F.sqrt(tasks * F.col("_l") / F.col("_r")))))
+    hot = (counted(left, "_l").join(counted(right, "_r"), key).where(F.col("_l") * F.col("_r") > rows_per_bucket)
+           .select(key, across.cast("int").alias("_rows"), F.ceil(tasks / across).cast("int").alias("_columns"))
+           .checkpoint())
+    hot = bounded_broadcast(hot)
     position = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
-    salted_big = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
-                              .otherwise(F.pmod(position, F.col("_buckets"))))
-                  .drop("_buckets"))
-    copies = F.sequence(F.lit(0), F.coalesce(F.col("_buckets") - 1, F.lit(0)))
-    copied_small = (small.join(hot, key, "left")
-                    .withColumn("_salt", F.explode(copies))
-                    .drop("_buckets"))
-    return salted_big.join(copied_small, [key, "_salt"], "inner").drop("_salt")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (side.join(hot, key, "left")
+                .withColumn(f"{own}_at", F.pmod(position, F.coalesce(own, F.lit(1))).cast("int"))
+                .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+                .drop("_rows", "_columns"))
+
+    return (dealt(left, "_rows", "_columns").join(dealt(right, "_columns", "_rows"), [key, "_rows_at", "_columns_at"])
+            .drop("_rows_at", "_columns_at"))

@@ -10,13 +10,15 @@ removes nothing, and the loop ends when no group removes anything.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.session import checkpoint_root
 
 
-def trim_cells(values: DataFrame, key: str, value: str, k: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def trim_cells(values: DataFrame, key: str, value: str, k: float = 3.0) -> DataFrame:
     """Cells ``(key, value, n, removed_in)``; ``removed_in`` is null for kept cells."""
     checkpoint_root(values.sparkSession)
     cells = (values.where(F.col(value).isNotNull())
@@ -24,7 +26,7 @@ def trim_cells(values: DataFrame, key: str, value: str, k: float = 3.0, max_roun
              .withColumn("removed_in", F.lit(None).cast("int"))
              .checkpoint())
     x = F.col(value).cast("double")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         kept = cells.where(F.col("removed_in").isNull())
         means = kept.groupBy(key).agg((F.sum(F.col("n") * x) / F.sum("n")).alias("m"))
         spread = (kept.join(means, key)
@@ -37,7 +39,6 @@ def trim_cells(values: DataFrame, key: str, value: str, k: float = 3.0, max_roun
                  .checkpoint())
         if cells.where(F.col("removed_in") == round_no).limit(1).count() == 0:
             return cells
-    raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
 
 
 def trimmed_summary(cells: DataFrame, key: str, value: str) -> DataFrame:

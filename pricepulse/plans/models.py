@@ -57,72 +57,41 @@ def price_cells(prices: DataFrame) -> DataFrame:
 EFFECTS_SCHEMA = "label int, side string, id int, rows long, effect double"
 
 
-def component_solver(dense_limit: int = 3000):
-    """Per-component least-squares function for ``applyInPandas``.
+def solve_component(cells: pd.DataFrame) -> pd.DataFrame:
+    """Exact least-squares effects of one component, shifted so that city effects average zero.
 
-    Returned as a closure so that Spark ships it by value to the Python
-    workers.  Small components are solved exactly from the normal equations
-    bordered with the constraint sum(a) = 0; large ones by conjugate
-    gradients on the sparse normal equations.
+    The side with more ids is eliminated from the normal equations.  What is
+    left only links ids of the other side by positive weights, so its diagonal
+    is their sum: nothing cancels, also when some cells hold a billion times
+    more rows than others.
     """
-    def conjugate_gradient(ci, pi, n, rows_c, rows_p, rhs, tol=1e-14):
-        c = len(rows_c)
-
-        def apply(x):
-            a, b = x[:c], x[c:]
-            return np.concatenate([rows_c * a + np.bincount(ci, weights=n * b[pi], minlength=c),
-                                   rows_p * b + np.bincount(pi, weights=n * a[ci], minlength=len(rows_p))])
-
-        x = np.zeros_like(rhs)
-        r = rhs - apply(x)
-        d = r.copy()
-        rr = r @ r
-        limit = tol * max(rhs @ rhs, 1.0)
-        for _ in range(20 * len(rhs)):
-            if rr <= limit:
-                break
-            q = apply(d)
-            alpha = rr / (d @ q)
-            x += alpha * d
-            r -= alpha * q
-            rr_next = r @ r
-            d = r + (rr_next / rr) * d
-            rr = rr_next
-        return x
-
-    def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        cities, ci = np.unique(cells["rs_city_id"].to_numpy(), return_inverse=True)
-        products, pi = np.unique(cells["product_id"].to_numpy(), return_inverse=True)
-        c, p = len(cities), len(products)
-        n = cells["n"].to_numpy(dtype=float)
-        s = cells["s"].to_numpy(dtype=float)
-        rows_c = np.bincount(ci, weights=n, minlength=c)
-        rows_p = np.bincount(pi, weights=n, minlength=p)
-        rhs = np.concatenate([np.bincount(ci, weights=s, minlength=c),
-                              np.bincount(pi, weights=s, minlength=p)])
-        if c + p <= dense_limit:
-            m = np.zeros((c + p + 1, c + p + 1))
-            np.add.at(m, (ci, c + pi), n)
-            np.add.at(m, (c + pi, ci), n)
-            m[np.arange(c), np.arange(c)] = rows_c
-            m[c + np.arange(p), c + np.arange(p)] = rows_p
-            m[c + p, :c] = 1.0
-            m[:c, c + p] = 1.0
-            x = np.linalg.solve(m, np.concatenate([rhs, [0.0]]))[: c + p]
-        else:
-            x = conjugate_gradient(ci, pi, n, rows_c, rows_p, rhs)
-        a, b = x[:c], x[c:]
-        shift = a.mean()
-        a, b = a - shift, b + shift
-        label = int(cells["label"].iloc[0])
-        return pd.concat([
-            pd.DataFrame({"label": label, "side": "city", "id": cities.astype("int32"),
-                          "rows": rows_c.astype("int64"), "effect": a}),
-            pd.DataFrame({"label": label, "side": "product", "id": products.astype("int32"),
-                          "rows": rows_p.astype("int64"), "effect": b}),
-        ], ignore_index=True)
-
-    return solve
+    cities, ci = np.unique(cells["rs_city_id"].to_numpy(), return_inverse=True)
+    products, pi = np.unique(cells["product_id"].to_numpy(), return_inverse=True)
+    n = cells["n"].to_numpy(dtype=float)
+    mean = cells["s"].to_numpy(dtype=float) / n
+    swapped = len(products) > len(cities)
+    (gone, g), (kept, k) = ((products, pi), (cities, ci)) if swapped else ((cities, ci), (products, pi))
+    rows_gone = np.bincount(g, n)
+    mean_gone = np.bincount(g, n * mean) / rows_gone
+    links = np.zeros((len(kept), len(kept)))
+    order = np.argsort(g, kind="stable")
+    for own in np.split(order, np.cumsum(np.bincount(g))[:-1]):
+        links[np.ix_(k[own], k[own])] += np.outer(n[own], n[own]) / rows_gone[g[own[0]]]
+    np.fill_diagonal(links, 0)
+    system = np.diag(links.sum(axis=1)) - links
+    effect = np.zeros(len(kept))
+    if len(kept) > 1:
+        effect[1:] = np.linalg.solve(system[1:, 1:], np.bincount(k, n * (mean - mean_gone[g]))[1:])
+    other = np.bincount(g, n * (mean - effect[k])) / rows_gone
+    a, b = (effect, other) if swapped else (other, effect)
+    shift = a.mean()
+    label = int(cells["label"].iloc[0])
+    return pd.concat([
+        pd.DataFrame({"label": label, "side": "city", "id": cities.astype("int32"),
+                      "rows": np.bincount(ci, n).astype("int64"), "effect": a - shift}),
+        pd.DataFrame({"label": label, "side": "product", "id": products.astype("int32"),
+                      "rows": np.bincount(pi, n).astype("int64"), "effect": b + shift}),
+    ], ignore_index=True)
 
 
 def price_effects(prices: DataFrame) -> DataFrame:
@@ -131,7 +100,7 @@ def price_effects(prices: DataFrame) -> DataFrame:
     _, city_labels = connected_components(cells, "product_id", "rs_city_id")
     labelled = cells.join(city_labels, "rs_city_id").select(
         F.col("label").cast("int").alias("label"), "rs_city_id", "product_id", "n", "s")
-    return labelled.groupBy("label").applyInPandas(component_solver(), EFFECTS_SCHEMA)
+    return labelled.groupBy("label").applyInPandas(solve_component, EFFECTS_SCHEMA)
 
 
 def price_level_model(prices: DataFrame) -> DataFrame:

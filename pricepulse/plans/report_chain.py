@@ -11,9 +11,9 @@ Each report target keeps immutable versions (see
 :mod:`pricepulse.sources.reports`); a version counts as finished only with
 its ``_SUCCESS`` marker, which Spark writes after all rows are committed,
 and a new finished version replaces the older ones for every reader.  On
-restart a finished report is reused only if every earlier report was
-reused as well; everything from the first unfinished report on is
-recomputed.
+restart a report is reused only if its newest version finished and was
+made from the version of the report before it that is reused as well;
+everything from the first other report on is recomputed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pricepulse import AS_OF_DAY
 from pricepulse.plans import demography, extremes, prices
 from pricepulse.schemas import REPORTS
-from pricepulse.sources import latest_version, read_report, write_report
+from pricepulse.sources import read_report, reusable_version, write_report
 
 REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
 
@@ -76,18 +76,19 @@ def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse:
     earlier: dict[str, DataFrame] = {}
     actions: dict[str, str] = {}
     still_reusing = reuse
+    previous = None
     for name in REPORT_ORDER:
         path = f"{out_dir}/{name}"
-        version = latest_version(spark, path) if still_reusing else None
+        version = reusable_version(spark, path, previous) if still_reusing else None
         if version is not None:
             actions[name] = "reused"
         else:
             still_reusing = False
-            # Statistics and demographics have one row per product or city name.
             version = write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name),
-                                   bounded=name != "city_price_extremes")
+                                   built_from=previous)
             actions[name] = "recomputed"
         earlier[name] = read_report(spark, path, REPORTS[name], version=version)
+        previous = version
     summaries = [
         earlier[name].agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("report"), F.lit(actions[name]).alias("action"), "row_count")

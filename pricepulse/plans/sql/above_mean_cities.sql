@@ -1,6 +1,6 @@
 -- Distinct city ids with an above-mean watched price, and the products putting them there.
 WITH parsed AS (
-  SELECT rs_city_id, product_id, TRY_CAST(replace(price, ',', '.') AS FLOAT) AS price FROM prices
+  SELECT rs_city_id, product_id, TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) AS price FROM prices
 ), stats AS (
   SELECT product_id, CAST(avg(price) AS DECIMAL(11,2)) AS avg_price
   FROM parsed

@@ -4,7 +4,7 @@ WITH catalogue AS (
   FROM products WHERE product_id IS NOT NULL GROUP BY product_id
 ), figures AS (
   SELECT product_id, count(*) AS price_rows,
-         count(TRY_CAST(replace(price, ',', '.') AS FLOAT)) AS readable_rows
+         count(TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT)) AS readable_rows
   FROM prices WHERE product_id IS NOT NULL GROUP BY product_id
 )
 SELECT c.product_id, coalesce(c.names, []) AS names, coalesce(f.price_rows, 0) AS price_rows

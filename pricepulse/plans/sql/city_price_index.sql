@@ -1,6 +1,6 @@
 -- Mean ratio of local to overall mean price per city, over watched products.
 WITH rows_ AS (
-  SELECT rs_city_id, product_id, CAST(TRY_CAST(replace(price, ',', '.') AS FLOAT) AS DOUBLE) AS price
+  SELECT rs_city_id, product_id, CAST(TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) AS DOUBLE) AS price
   FROM prices
   WHERE product_id IN (SELECT product_id FROM watchlist WHERE product_id IS NOT NULL)
 ), readable AS (

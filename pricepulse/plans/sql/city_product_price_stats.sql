@@ -1,6 +1,6 @@
 -- Row counts and price statistics of every (city, product) pair.
 WITH parsed AS (
-  SELECT rs_city_id, product_id, TRY_CAST(replace(price, ',', '.') AS FLOAT) AS price FROM prices
+  SELECT rs_city_id, product_id, TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) AS price FROM prices
   WHERE product_id IS NOT NULL AND rs_city_id IS NOT NULL
 )
 SELECT rs_city_id, product_id, count(*) AS price_rows, count(price) AS readable_rows,

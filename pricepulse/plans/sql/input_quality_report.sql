@@ -4,7 +4,7 @@ WITH p AS (
     count(*) FILTER (WHERE rs_city_id IS NULL) AS null_city_id,
     count(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
     count(*) FILTER (WHERE price IS NULL) AS null_price,
-    count(*) FILTER (WHERE price IS NOT NULL AND TRY_CAST(replace(price, ',', '.') AS FLOAT) IS NULL) AS unreadable_price,
+    count(*) FILTER (WHERE price IS NOT NULL AND TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) IS NULL) AS unreadable_price,
     count(*) FILTER (WHERE rs_city_id IS NOT NULL AND rs_city_id NOT IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL)) AS unknown_city,
     count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)) AS unknown_product,
     count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM prices)) AS repeated_rows

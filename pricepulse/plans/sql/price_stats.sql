@@ -1,6 +1,6 @@
 -- Lowest, highest and mean float price of each watched product, two places.
 WITH watched AS (
-  SELECT product_id, TRY_CAST(replace(price, ',', '.') AS FLOAT) AS price
+  SELECT product_id, TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) AS price
   FROM prices
   WHERE product_id IN (SELECT product_id FROM watchlist WHERE product_id IS NOT NULL)
 )

@@ -1,6 +1,6 @@
 -- Exact decimal statistics of each watched product; the mean is rounded half up in whole cents.
 WITH watched AS (
-  SELECT product_id, TRY_CAST(replace(price, ',', '.') AS DECIMAL(18,4)) AS price
+  SELECT product_id, TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS DECIMAL(18,4)) AS price
   FROM prices
   WHERE product_id IN (SELECT product_id FROM watchlist WHERE product_id IS NOT NULL)
 ), sums AS (

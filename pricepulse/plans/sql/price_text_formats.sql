@@ -9,7 +9,7 @@ WITH classed AS (
            WHEN regexp_full_match(price, '[0-9]([0-9 .,]*[0-9])?') THEN 'grouped'
            ELSE 'other'
          END AS format,
-         TRY_CAST(replace(price, ',', '.') AS FLOAT) AS parsed
+         TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) AS parsed
   FROM prices
 )
 SELECT format, count(*) AS rows, count(parsed) AS readable FROM classed GROUP BY format

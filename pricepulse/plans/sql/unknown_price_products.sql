@@ -1,6 +1,6 @@
 -- Observed product ids missing from the catalogue.
 SELECT product_id, count(*) AS price_rows,
-       count(TRY_CAST(replace(price, ',', '.') AS FLOAT)) AS readable_rows,
+       count(TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT)) AS readable_rows,
        count(DISTINCT rs_city_id) AS cities
 FROM prices
 WHERE product_id IS NOT NULL

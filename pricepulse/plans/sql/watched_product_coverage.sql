@@ -1,7 +1,7 @@
 -- Rows, readable rows and cities behind each watched product, and catalogue membership.
 WITH ids AS (SELECT DISTINCT product_id FROM watchlist WHERE product_id IS NOT NULL),
 parsed AS (
-  SELECT rs_city_id, product_id, TRY_CAST(replace(price, ',', '.') AS FLOAT) AS price FROM prices
+  SELECT rs_city_id, product_id, TRY_CAST(replace(CASE WHEN NOT regexp_matches(price, '[A-Za-z]') THEN price END, ',', '.') AS FLOAT) AS price FROM prices
 ), figures AS (
   SELECT product_id, count(*) AS price_rows, count(price) AS readable_rows,
          count(DISTINCT CASE WHEN price IS NOT NULL THEN rs_city_id END) AS cities

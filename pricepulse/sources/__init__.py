@@ -2,11 +2,11 @@
 
 from pricepulse.sources.delimited import (MalformedLineError, apply_schema, read_delimited,
                                           read_key_values, read_lines)
-from pricepulse.sources.reports import (is_complete, latest_version, new_version_path,
+from pricepulse.sources.reports import (is_complete, latest_version, new_version_path, reusable_version,
                                         read_report, write_lines, write_report)
 from pricepulse.sources.tables import Tables, read_table
 
 __all__ = [
-    "MalformedLineError", "Tables", "apply_schema", "read_key_values", "is_complete", "latest_version", "new_version_path",
+    "MalformedLineError", "Tables", "apply_schema", "read_key_values", "is_complete", "latest_version", "new_version_path", "reusable_version",
     "read_delimited", "read_lines", "read_report", "read_table", "write_lines", "write_report",
 ]

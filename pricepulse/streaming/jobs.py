@@ -17,6 +17,10 @@ from pricepulse.schemas import INPUTS
 from pricepulse.sources.reports import newest_complete
 
 
+NO_STATE_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_NO_PARTITION_DISCOVERED_IN_STATE_STORE")
+"""What reading the state of a stream that never had a row reports."""
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of input ``name`` at ``path``.
 
@@ -199,7 +203,9 @@ def registrations_daily(spark: SparkSession, users_path: str, out_dir: str, chec
         value = state.select("value.*").columns[0]
         latest = state.select(F.col("key.user_id").alias("user_id"),
                               F.col(f"value.{value}").alias("create_date"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_STATE_YET:
+            raise
         return spark.createDataFrame([], schema)
     day = F.date_from_unix_date(
         ((F.col("create_date") - F.pmod("create_date", F.lit(86_400_000))) / F.lit(86_400_000)).cast("int"))

@@ -198,3 +198,35 @@ def test_registration_months_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     import datetime as dt
     assert west == [(dt.date(2022, 10, 1), False, 1), (dt.date(2022, 11, 1), True, 1)]
+
+
+def test_words_are_not_prices(spark):
+    texts = ["NaN", "Infinity", "inf", "10d", "10f", "0x1p3", "12,5", " 7 ", None]
+    df = spark.createDataFrame([(1, 1, t) for t in texts], "rs_city_id int, product_id int, price string")
+    from pricepulse.functions import parse_price, parse_price_decimal
+    rows = df.select("price", parse_price("price").alias("f"), parse_price_decimal("price").alias("d")).collect()
+    assert [r["f"] for r in rows] == [None] * 6 + [12.5, 7.0, None]
+    assert [r["d"] is None for r in rows] == [True] * 6 + [False, False, True]
+
+
+def test_saved_names_come_back_as_stored(spark, tmp_path):
+    from pricepulse.schemas import CITY_DEMOGRAPHICS
+    from pricepulse.sources import read_report, write_report
+    # Names made up for the test.
+    names = ["", None, " a ", "x\ny", "x\ry", 'say "hi"', "a;b", "back\\slash", "é"]
+    df = spark.createDataFrame([(n, i, None, 1, 1, None, None) for i, n in enumerate(names)], CITY_DEMOGRAPHICS)
+    version = write_report(df, str(tmp_path), order_by=["user_cnt"])
+    assert [r["city"] for r in read_report(spark, str(tmp_path), CITY_DEMOGRAPHICS, version=version)
+            .orderBy("user_cnt").collect()] == names
+
+
+def test_key_with_many_lines_on_either_side_is_spread(spark):
+    from pyspark.sql import functions as F
+    from pricepulse.operators import skew_join
+    left = spark.createDataFrame([(1, f"p{i}") for i in range(3)] + [(2, "q"), (None, "n")], "k long, a string")
+    right = spark.createDataFrame([(1, f"r{i}") for i in range(400)] + [(2, "s"), (3, "t"), (None, "n")], "k long, b string")
+    joined = skew_join(left, right, "k", rows_per_bucket=100)
+    plain = left.join(right, "k")
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, plain.collect()))
+    joined = skew_join(right, left, "k", rows_per_bucket=100)
+    assert joined.count() == plain.count() and joined.where(F.col("k") == 1).count() == 1200

@@ -213,3 +213,39 @@ def test_watched_city_matrix_matches_brute_force(spark, folder):
         assert set(got[product]["city_means"]) == set(means)
         for city, mean in means.items():
             assert got[product]["city_means"][city] == pytest.approx(mean, rel=1e-9)
+
+
+def test_effects_with_one_dominant_city():
+    import numpy as np
+    import pandas as pd
+    from fractions import Fraction
+    from pricepulse.plans.models import solve_component
+    random = np.random.default_rng(2)
+    cells = [(c, p, 10**9 if c == 0 else int(random.integers(1, 5)), float(random.normal()))
+             for c in range(4) for p in range(5) if (c + p) % 4 or c == 0]
+    frame = pd.DataFrame([(1, c, p, n, n * m) for c, p, n, m in cells], columns=["label", "rs_city_id", "product_id", "n", "s"])
+    for data in (frame, frame.rename(columns={"rs_city_id": "product_id", "product_id": "rs_city_id"})):
+        got = solve_component(data)
+        effect = {(r.side, r.id): r.effect for r in got.itertuples()}
+        unknowns = sorted(effect)
+        # Exact normal equations in fractions, with the mean city effect set to zero.
+        rows = []
+        for u in unknowns:
+            row = dict.fromkeys([*unknowns, "="], Fraction(0))
+            for r in data.itertuples():
+                pair = [("city", r.rs_city_id), ("product", r.product_id)]
+                if u in pair:
+                    row[pair[0]] += r.n
+                    row[pair[1]] += r.n
+                    row["="] += Fraction(r.s)
+            rows.append(row)
+        rows[0] = {u: Fraction(u != "=" and u[0] == "city") for u in [*unknowns, "="]}
+        for i, u in enumerate(unknowns):
+            pivot = next(j for j in range(i, len(rows)) if rows[j][u])
+            rows[i], rows[pivot] = rows[pivot], rows[i]
+            for j in range(len(rows)):
+                if j != i and rows[j][u]:
+                    share = rows[j][u] / rows[i][u]
+                    rows[j] = {k: rows[j][k] - share * rows[i][k] for k in rows[j]}
+        for i, u in enumerate(unknowns):
+            assert abs(float(rows[i]["="] / rows[i][u]) - effect[u]) < 1e-9
