@@ -394,8 +394,12 @@ def run_reports_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streaming ---------------------------------------------------------------------------------
 
 def _arrivals(tables_dir: str, name: str) -> str:
-    """Where the files of table ``name`` arrive: the same place that the batch jobs read."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    """Where the files of table ``name`` arrive: the same place that the batch jobs read.
+
+    It may be one file, which a stream accepts only as a pattern, so this is
+    the pattern that matches that name alone.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.{{parquet}}"
 
 
 def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:

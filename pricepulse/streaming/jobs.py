@@ -29,7 +29,7 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     folder then serves as the base path.
     """
     reader = spark.readStream.schema(INPUTS[name])
-    if any(ch in path for ch in "*?["):
+    if any(ch in path for ch in "*?[{"):
         reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

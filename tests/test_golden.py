@@ -153,3 +153,28 @@ def test_salted_join_gives_the_plain_join(spark):
     assert bag(salted) == bag(plain)
     hot = prices_.groupBy("product_id").count().where(F.col("count") > 7)
     assert hot.count() >= 1
+
+
+def test_resume_after_a_stopped_second_run(spark, tmp_path):
+    """Reports left unfinished by the second run are made anew from its data, not taken from the first run."""
+    import glob
+    import os
+    from pricepulse.plans.report_chain import ReportInputs, run_reports
+    from pricepulse.schemas import CITY_DEMOGRAPHICS, INPUTS
+    from pricepulse.sources import read_report
+
+    def inputs(users: int) -> ReportInputs:
+        rows = {"prices": [(1, 1, "10"), (2, 1, "30")], "watchlist": [(1,)], "cities": [("A", 1), ("B", 2)],
+                "city_bridge": [(7, 2)], "products": [("tea", 1)],
+                "users": [(i, 0, 0, 1, 1, 7, 1) for i in range(users)]}
+        frames = {name: spark.createDataFrame(own, INPUTS[name]) for name, own in rows.items()}
+        return ReportInputs(**frames)
+
+    run_reports(spark, inputs(3), str(tmp_path))
+    run_reports(spark, inputs(5), str(tmp_path))
+    for name in ("city_demographics", "city_price_extremes"):
+        os.rename(sorted(glob.glob(f"{tmp_path}/{name}/run-*"))[-1] + "/_SUCCESS", f"{tmp_path}/{name}-marker")
+    summary = run_reports(spark, inputs(5), str(tmp_path), reuse=True).collect()
+    assert [r["action"] for r in summary] == ["reused", "recomputed", "recomputed"]
+    report = read_report(spark, f"{tmp_path}/city_demographics", CITY_DEMOGRAPHICS)
+    assert [(r["city"], r["user_cnt"]) for r in report.collect()] == [("B", 5)]

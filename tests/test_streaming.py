@@ -108,3 +108,12 @@ def test_one_file_per_batch_gives_the_same_statistics(spark, tables, tmp_path):
     # One snapshot folder per micro-batch: four files gave four batches.
     import os
     assert len([d for d in os.listdir(out) if d.startswith("batch-")]) == 4
+
+
+def test_other_files_beside_the_table_are_ignored(spark, tmp_path):
+    from pricepulse import jobs
+    from pricepulse.schemas import INPUTS
+    tables = {"prices": [(1, 1, "10"), (1, 1, "30,5")], "prices_old": [(1, 1, "99")], "watchlist": [(1,)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, INPUTS[name.split("_")[0]]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.streaming_price_stats(spark, str(tmp_path)).collect() == jobs.price_stats(spark, str(tmp_path)).collect()
