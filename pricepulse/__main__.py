@@ -13,14 +13,18 @@ options, ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
-from pricepulse import jobs
+from pricepulse import AS_OF_DAY, jobs
 from pricepulse.plans import report_chain, shop
 from pricepulse.session import build_session
 from pricepulse.sources import Tables, read_lines
 
 
+EPOCH = dt.date(1970, 1, 1).toordinal()
+
+
 def query_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_")
@@ -38,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     reports.add_argument("tables_dir")
     reports.add_argument("out_dir")
     reports.add_argument("--reuse", action="store_true", help="keep finished reports of an earlier run")
+    reports.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.fromordinal(EPOCH + AS_OF_DAY),
+                         help="report date as YYYY-MM-DD, for ages (default: %(default)s)")
     join = commands.add_parser("shop-join", help="join a shop's price and product line files")
     join.add_argument("price_lines")
     join.add_argument("product_lines")
@@ -55,7 +61,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "reports":
         t = Tables(spark, args.tables_dir)
         inputs = report_chain.ReportInputs(t.prices, t.watchlist, t.cities, t.city_bridge, t.users, t.products)
-        report_chain.run_reports(spark, inputs, args.out_dir, reuse=args.reuse).show(truncate=False)
+        report_chain.run_reports(spark, inputs, args.out_dir, reuse=args.reuse,
+                                 as_of_day=args.as_of.toordinal() - EPOCH).show(truncate=False)
     else:
         joined = shop.run_shop_join(spark, read_lines(spark, args.price_lines), read_lines(spark, args.product_lines),
                                     args.out_dir, strict=not args.lenient)
