@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.llm.components import component_labels
@@ -28,6 +28,9 @@ BANDS = 40
 BAND_ROWS = 8
 """40 bands of 8 registers miss one pair in 1,500 at similarity 0.8 and fewer above."""
 
+PARITY_BITS = 512
+"""Every text's shingles fall into so many bins, of which it keeps whether each holds an odd number."""
+
 SLACK = 4.5
 """Standard deviations by which register bits may understate a pair's similarity (3 in a million do more)."""
 
@@ -67,9 +70,7 @@ def registers(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     """
     rows = len(offsets) - 1
     row = np.repeat(np.arange(rows), np.diff(offsets))
-    fresh = np.ones(len(hashes), dtype=bool)
-    fresh[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    at = np.flatnonzero(fresh)
+    at = np.flatnonzero(_distinct(hashes, row))
     often = np.diff(np.append(at, len(hashes)))
     item, row, rate = hashes[at], row[at], 1 + np.log(often)
     arrival = np.zeros(len(item))
@@ -90,8 +91,29 @@ def registers(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     return winner.reshape(rows, size)
 
 
+def _distinct(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Marks the first of equal neighbours within a row."""
+    fresh = np.ones(len(hashes), dtype=bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    return fresh
+
+
+def parities(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of sorted ``hashes``, whether each bin holds an odd number of distinct ones, and how many there are.
+
+    Two rows differ in no more bins than there are hashes that only one of them
+    has, so differing bins prove a distance and never hide a likeness.
+    """
+    rows = len(offsets) - 1
+    row = np.repeat(np.arange(rows), np.diff(offsets))
+    fresh = _distinct(hashes, row)
+    odd = np.zeros(rows * PARITY_BITS, dtype=np.uint8)
+    np.add.at(odd, row[fresh] * PARITY_BITS + (mixed(hashes[fresh]) % np.uint64(PARITY_BITS)).astype(np.int64), np.uint8(1))
+    return odd.reshape(rows, PARITY_BITS) & np.uint8(1), np.bincount(row[fresh], minlength=rows)
+
+
 def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Per document: content (a digest of its shingles), one key per band, and the lowest bit of every register.
+    """Per document: content (a digest of its shingles), one key per band, the lowest bit of every register, and parities.
 
     Texts without words are left out.
     """
@@ -112,7 +134,8 @@ def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
             found = registers(hashes, own, bands * band_rows)
             bits = np.zeros((len(some), -(-found.shape[1] // 64) * 64), dtype=np.uint8)
             bits[:, :found.shape[1]] = found & np.uint64(1)
-            bits = np.packbits(bits, axis=1).view(np.int64)
+            odd, distinct = parities(hashes, own)
+            bits = np.packbits(np.hstack([bits, odd]), axis=1).view(np.int64)
             found = found.reshape(len(some), bands, band_rows)
             keys = np.tile(salts, (len(some), 1))
             for k in range(band_rows):
@@ -123,11 +146,12 @@ def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)),
                                           pa.array(keys.view(np.int64).ravel())),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32)),
-                                          pa.array(bits.ravel()))],
-                names=["doc_id", "content", "content2", "keys", "bits"])
+                                          pa.array(bits.ravel())),
+                 pa.array(distinct.astype(np.int64))],
+                names=["doc_id", "content", "content2", "keys", "bits", "shingles"])
 
     return (documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-            .mapInArrow(sign, "doc_id long, content long, content2 long, keys array<long>, bits array<long>"))
+            .mapInArrow(sign, "doc_id long, content long, content2 long, keys array<long>, bits array<long>, shingles long"))
 
 
 def _shingle_sets(documents: DataFrame) -> DataFrame:
@@ -136,8 +160,7 @@ def _shingle_sets(documents: DataFrame) -> DataFrame:
         for part in parts(batches):
             hashes, offsets = shingles(*text_rows(part.column("text")))
             row = np.repeat(np.arange(part.num_rows), np.diff(offsets))
-            fresh = np.ones(len(hashes), dtype=bool)
-            fresh[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+            fresh = _distinct(hashes, row)
             ends = np.searchsorted(row[fresh], np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[fresh].view(np.int64)))],
@@ -195,17 +218,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
               .select("key", "doc_id", F.coalesce("label", "doc_id").alias("label")))
     unsettled = (placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low < high").select("key"))
-    words = -(-bands * band_rows // 64)
-    open_ = settled(placed.join(unsettled, "key").join(signed.select("doc_id", "bits"), "doc_id")
-                    .select("key", "doc_id", "label", *[F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(words)]),
+    register_words = -(-bands * band_rows // 64)
+    words = register_words + PARITY_BITS // 64
+    open_ = settled(placed.join(unsettled, "key").join(signed.select("doc_id", "bits", "shingles"), "doc_id")
+                    .select("key", "doc_id", "label", "shingles", *[F.get("bits", F.lit(i)).alias(f"bits{i}") for i in range(words)]),
                     "unsettled")
     others = open_.select(*[F.col(c).alias(c if c == "key" else f"other_{c}") for c in open_.columns])
+
+    def differing(first: int, last: int) -> Column:
+        return sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(first, last))
+
     # Of two texts' register bits, half of (1 - similarity) differ on average.
     size, share = bands * band_rows, (1 - similarity) / 2
     most = size * share + SLACK * (size * share * (1 - share)) ** 0.5
-    differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(words))
+    # Shingles that only one of two similar texts has, at most; the millionth covers rounding.
+    apart = (F.col("shingles") + F.col("other_shingles")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     pairs = _ordered(open_.join(others, (open_["key"] == others["key"]) & (F.col("label") < F.col("other_label"))
-                                & (differing <= most)), "doc_id", "other_doc_id")
+                                & (differing(register_words, words) <= apart)
+                                & (differing(0, register_words) <= most)), "doc_id", "other_doc_id")
     more = settled(_similar(settled(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), documents, similarity), "links")
     labels = component_labels(linked.unionByName(more))
 

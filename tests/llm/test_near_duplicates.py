@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from pricepulse.llm.components import component_labels
-from pricepulse.llm.near_duplicates import (near_duplicate_classes, registers, shingles, without_near_duplicates)
+from pricepulse.llm.near_duplicates import (near_duplicate_classes, parities, registers, shingles,
+                                              without_near_duplicates)
 from pricepulse.llm.text_arrays import text_rows
 
 
@@ -65,6 +66,17 @@ def test_equal_registers_estimate_weighted_similarity():
     assert abs((found[0] == found[1]).mean() - len(a & b) / len(a | b)) < 0.04
 
 
+def test_parities_never_exceed_the_true_distance():
+    base = prose(5, 200)
+    texts = [" ".join(base[:i] + prose(i, i // 4) + base[i:]) for i in range(0, 200, 8)] + ["la " * 50, "la", prose(7, 1)[0]]
+    odd, distinct = parities(*shingles(*text_rows(pa.array(texts))))
+    sets = [shingle_set(t) for t in texts]
+    assert distinct.tolist() == [len(s) for s in sets]
+    far = [(int((odd[i] != odd[j]).sum()), len(sets[i] ^ sets[j])) for i in range(len(texts)) for j in range(i)]
+    assert all(bins <= apart for bins, apart in far)
+    assert np.mean([bins / apart for bins, apart in far if apart < 100]) > 0.8
+
+
 def test_shingles_ignore_neighbours_in_the_batch():
     texts = ["a b c d e f", "", "x", None, "b c d e f  g\n", " b c d e f g"]
     together, offsets = shingles(*text_rows(pa.array(texts)))
