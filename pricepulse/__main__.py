@@ -4,6 +4,8 @@ Examples::
 
     python -m pricepulse query price_stats /data/tables --out /data/out/price_stats
     python -m pricepulse reports /data/tables /data/reports --reuse
+    python -m pricepulse text-reports /data/reports --prices /data/price --watchlist /data/watch.csv \\
+        --cities /data/city.csv --city-bridge /data/bridge.tsv --users /data/users --products /data/product.csv
     python -m pricepulse shop-join /data/shop_price.csv /data/shop_product.csv /data/join --lenient
 
 The master and resources come from the usual Spark settings (``spark-submit``
@@ -40,10 +42,14 @@ def main(argv: list[str] | None = None) -> None:
     query.add_argument("--out", help="write the result as Parquet to this new folder (default: show it)")
     reports = commands.add_parser("reports", help="write the three chained reports")
     reports.add_argument("tables_dir")
-    reports.add_argument("out_dir")
-    reports.add_argument("--reuse", action="store_true", help="keep finished reports of an earlier run")
-    reports.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.fromordinal(EPOCH + AS_OF_DAY),
-                         help="report date as YYYY-MM-DD, for ages (default: %(default)s)")
+    text_reports = commands.add_parser("text-reports", help="write the three chained reports from headerless text files")
+    for name in report_chain.TEXT_SEPARATORS:
+        text_reports.add_argument(f"--{name.replace('_', '-')}", required=True, help="a file, folder or glob")
+    for chain in (reports, text_reports):
+        chain.add_argument("out_dir")
+        chain.add_argument("--reuse", action="store_true", help="keep finished reports of an earlier run")
+        chain.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.fromordinal(EPOCH + AS_OF_DAY),
+                           help="report date as YYYY-MM-DD, for ages (default: %(default)s)")
     join = commands.add_parser("shop-join", help="join a shop's price and product line files")
     join.add_argument("price_lines")
     join.add_argument("product_lines")
@@ -58,9 +64,11 @@ def main(argv: list[str] | None = None) -> None:
             result.write.mode("errorifexists").parquet(args.out)
         else:
             result.show(50, truncate=False)
-    elif args.command == "reports":
-        t = Tables(spark, args.tables_dir)
-        inputs = report_chain.ReportInputs(t.prices, t.watchlist, t.cities, t.city_bridge, t.users, t.products)
+    elif args.command in ("reports", "text-reports"):
+        if args.command == "reports":
+            inputs = jobs.report_inputs(Tables(spark, args.tables_dir))
+        else:
+            inputs = report_chain.text_inputs(spark, vars(args))
         report_chain.run_reports(spark, inputs, args.out_dir, reuse=args.reuse,
                                  as_of_day=args.as_of.toordinal() - EPOCH).show(truncate=False)
     else:

@@ -342,7 +342,7 @@ def shop_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_join_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten joined rows in key text order."""
     t = _tables(spark, tables_dir)
-    return shop.shop_join_preview(shop.shop_join_lenient(t.shop_price_lines, t.shop_product_lines))
+    return shop.shop_join_preview(t.shop_price_lines, t.shop_product_lines)
 
 
 def shop_key_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:

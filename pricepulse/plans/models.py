@@ -18,13 +18,15 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions import parse_price
-from pricepulse.operators import connected_components, trim_cells, trimmed_summary
+from pricepulse.operators import connected_components, skew_join, trim_cells, trimmed_summary
 from pricepulse.plans.prices import watched_prices
+from pricepulse.session import checkpoint_root
 
 
 def location_city_components(city_bridge: DataFrame) -> DataFrame:
@@ -118,7 +120,8 @@ def price_imputation(prices: DataFrame) -> DataFrame:
     product = effects.where(F.col("side") == "product").select("label", F.col("id").alias("product_id"),
                                                                F.col("effect").alias("b"))
     observed = price_cells(prices).select("rs_city_id", "product_id")
-    return (city.join(product, "label")
+    # One component usually holds nearly all cities and products, so its pairs are dealt over tasks.
+    return (skew_join(city, product, "label")
             .join(observed, ["rs_city_id", "product_id"], "left_anti")
             .select("rs_city_id", "product_id", F.exp(F.col("a") + F.col("b")).alias("predicted_price")))
 
@@ -138,13 +141,17 @@ def city_price_clusters(prices: DataFrame, cities: DataFrame, k: int = 4, seed:
     ratios = (cells.join(overall, "product_id")
               .select("rs_city_id", F.col("product_id").cast("string").alias("product"),
                       F.log(F.col("total") / F.col("n") / F.col("overall")).alias("log_ratio")))
-    profile = ratios.groupBy("rs_city_id").pivot("product").agg(F.first("log_ratio")).na.fill(0.0)
-    features = [c for c in profile.columns if c != "rs_city_id"]
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(profile).cache()
+    checkpoint_root(prices.sparkSession)
+    ratios = ratios.checkpoint()
+    positions = StringIndexer(inputCol="product", outputCol="position", stringOrderType="alphabetAsc").fit(ratios)
+    size = len(positions.labels)
+    as_vector = F.udf(lambda entries: Vectors.sparse(size, sorted((int(at), value) for at, value in entries)), VectorUDT())
+    vectors = (positions.transform(ratios).groupBy("rs_city_id")
+               .agg(F.collect_list(F.struct("position", "log_ratio")).alias("entries"))
+               .select("rs_city_id", as_vector("entries").alias("features")).checkpoint())
     clusters = max(1, min(k, vectors.count()))
     model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).select("rs_city_id", "cluster")
-    vectors.unpersist()
     level = ratios.groupBy("rs_city_id").agg(F.count(F.lit(1)).alias("products"),
                                             F.exp(F.avg("log_ratio")).alias("price_level"))
     names = cities.where(F.col("city_id").isNotNull()).groupBy("city_id").agg(F.min("city").alias("city"))

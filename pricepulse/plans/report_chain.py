@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from pricepulse import AS_OF_DAY
 from pricepulse.plans import demography, extremes, prices
-from pricepulse.schemas import REPORTS
-from pricepulse.sources import read_report, reusable_version, write_report
+from pricepulse.schemas import INPUTS, REPORTS
+from pricepulse.sources import read_delimited, read_report, reusable_version, write_report
 
 REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
 
@@ -52,6 +52,16 @@ class ReportInputs:
     products: DataFrame
 
 
+TEXT_SEPARATORS = {"prices": ";", "watchlist": ",", "cities": ";", "city_bridge": "\t", "users": "\t", "products": ";"}
+"""What divides the fields in each input's raw text files."""
+
+
+def text_inputs(spark: SparkSession, paths: dict[str, str]) -> ReportInputs:
+    """The report inputs from headerless text files; ``paths`` names a file, folder or glob for each table."""
+    return ReportInputs(**{name: read_delimited(spark, paths[name], INPUTS[name], sep)
+                           for name, sep in TEXT_SEPARATORS.items()})
+
+
 def _build(name: str, inputs: ReportInputs, earlier: dict[str, DataFrame], as_of_day: int) -> DataFrame:
     if name == "price_stats":
         return prices.price_stats(inputs.prices, inputs.watchlist)

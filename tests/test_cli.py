@@ -6,7 +6,10 @@ from collections import Counter
 
 from pricepulse import jobs
 from pricepulse.__main__ import main
-from pricepulse.sources import latest_version
+from pricepulse.plans.report_chain import TEXT_SEPARATORS
+from pricepulse.schemas import REPORTS
+from pricepulse.sources import latest_version, read_report
+from tests import fixture
 from tests.conftest import data_dir
 
 
@@ -23,3 +26,22 @@ def test_reports_command(spark, tmp_path, capsys):
     for name in ("price_stats", "city_demographics", "city_price_extremes"):
         assert latest_version(spark, f"{out}/{name}") is not None
     assert "recomputed" in capsys.readouterr().out
+
+
+def test_reports_from_text_files(spark, tmp_path):
+    tables = {"prices": fixture.PRICE_ROWS, "watchlist": fixture.WATCH_ROWS, "cities": fixture.CITY_ROWS,
+              "city_bridge": fixture.BRIDGE_ROWS, "users": fixture.USER_ROWS, "products": fixture.PRODUCT_ROWS}
+    options = []
+    for name, rows in tables.items():
+        folder = tmp_path / name
+        folder.mkdir()
+        for part, some in enumerate((rows[::2], rows[1::2])):
+            lines = [TEXT_SEPARATORS[name].join("" if v is None else str(v) for v in row) for row in some]
+            (folder / f"{part}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+        options += [f"--{name.replace('_', '-')}", str(folder)]
+    out = str(tmp_path / "reports")
+    main(["text-reports", out, "--as-of", "2022-10-26", *options])
+    for name, expected in (("price_stats", fixture.PRICE_STATS), ("city_demographics", fixture.CITY_DEMOGRAPHICS),
+                           ("city_price_extremes", fixture.CITY_PRICE_EXTREMES)):
+        saved = read_report(spark, f"{out}/{name}", REPORTS[name])
+        assert Counter(tuple(r) for r in saved.collect()) == Counter(expected)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from pricepulse import jobs
+from pricepulse.plans import shop
 from tests.conftest import data_dir
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -79,3 +80,14 @@ def test_parallel_ordered_write_concatenates_in_key_text_order(spark, tmp_path):
     assert len(parts) > 1
     assert keys == sorted(keys)
     assert len(lines) == joined.count()
+
+
+def test_preview_of_keys_with_many_lines(spark):
+    price_lines = spark.createDataFrame([(f"{key};{i}",) for key in (2, 10, 1, 7) for i in range(6)], "line string")
+    product_lines = spark.createDataFrame([(f"{key}\tp{i}",) for key, n in ((2, 9), (10, 9), (1, 1)) for i in range(n)],
+                                          "line string")
+    rows = [tuple(r) for r in shop.shop_join_preview(price_lines, product_lines).collect()]
+    assert [key for key, _, _ in rows] == [1] * 6 + [10] * 4
+    assert len(set(rows)) == 10
+    joined = {tuple(r) for r in shop.shop_join_lenient(price_lines, product_lines).collect()}
+    assert set(rows) <= joined
