@@ -2,8 +2,9 @@
 
 The folder holds one Parquet dataset per input (``prices.parquet``,
 ``watchlist.parquet``, ``cities.parquet``, ``products.parquet``,
-``city_bridge.parquet``, ``users.parquet``, ``shop_price_lines.parquet``
-and ``shop_product_lines.parquet``).  Every job returns a DataFrame; jobs
+``city_bridge.parquet``, ``users.parquet``, ``shop_price_lines.parquet``,
+``shop_product_lines.parquet``, ``price_quotes.parquet``,
+``region_cities.parquet`` and ``saved_reports.parquet``).  Every job returns a DataFrame; jobs
 that also write files put them below the shared work area named by
 ``spark.checkpoint.dir``, in a new folder per run.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from pricepulse.plans import demography, extremes, models, prices, quality, report_chain, shop
+from pricepulse.plans import comparisons, demography, extremes, models, prices, quality, quotes, report_chain, shop
 from pricepulse import streaming
 from pricepulse.plans.report_chain import ReportInputs
 from pricepulse.session import checkpoint_root, fresh_folder
@@ -391,6 +392,42 @@ def run_reports_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_chain.run_reports(spark, report_inputs(t), fresh_folder(spark, "reports"), reuse=True)
 
 
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that differ between the first run of a saved report and its rerun."""
+    return report_chain.report_changes(_tables(spark, tables_dir).saved_reports)
+
+
+# -- dated quotes and comparisons -------------------------------------------------------
+
+def monthly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-on-month and chained price index of each city over the same items."""
+    return quotes.monthly_price_index(_tables(spark, tables_dir).price_quotes)
+
+
+def product_price_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price growth of each product, whichever outlets report when."""
+    return quotes.product_price_trends(_tables(spark, tables_dir).price_quotes)
+
+
+def region_demography_and_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demography of each login region beside the price level of its cities."""
+    t = _tables(spark, tables_dir)
+    return comparisons.region_demography_and_prices(t.users, t.region_cities, t.prices, t.watchlist)
+
+
+def price_demography_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether watched products cost more in cities with older or more female residents."""
+    t = _tables(spark, tables_dir)
+    return comparisons.price_demography_correlation(t.prices, t.watchlist, t.city_bridge, t.users)
+
+
+def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop prices beside the observed mean prices of the products named most alike."""
+    t = _tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return comparisons.shop_price_comparison(t.shop_price_lines, t.shop_product_lines, t.products, t.prices)
+
+
 # -- streaming ---------------------------------------------------------------------------------
 
 def _arrivals(tables_dir: str, name: str) -> str:
@@ -450,6 +487,12 @@ def streaming_above_mean_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     return streaming.above_mean_alerts(spark, _arrivals(tables_dir, "prices"), stats, t.watchlist, out, checkpoint)
 
 
+def streaming_quote_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every streamed price quote at its latest delivered value."""
+    out, checkpoint = _stream_dirs(spark, "stream-quotes")
+    return streaming.quote_corrections(spark, _arrivals(tables_dir, "price_quotes"), out, checkpoint)
+
+
 # -- graphs and models -----------------------------------------------------------------------
 
 def location_city_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,9 +56,13 @@ TEXT_SEPARATORS = {"prices": ";", "watchlist": ",", "cities": ";", "city_bridge"
 """What divides the fields in each input's raw text files."""
 
 
-def text_inputs(spark: SparkSession, paths: dict[str, str]) -> ReportInputs:
-    """The report inputs from headerless text files; ``paths`` names a file, folder or glob for each table."""
-    return ReportInputs(**{name: read_delimited(spark, paths[name], INPUTS[name], sep)
+def text_inputs(spark: SparkSession, paths: dict[str, str], **options: str) -> ReportInputs:
+    """The report inputs from headerless text files; ``paths`` names a file, folder or glob for each table.
+
+    CSV reader ``options`` pass through.  With ``multiLine`` quoted texts may
+    hold line breaks, but each file is then read by one task.
+    """
+    return ReportInputs(**{name: read_delimited(spark, paths[name], INPUTS[name], sep, **options)
                            for name, sep in TEXT_SEPARATORS.items()})
 
 
@@ -105,3 +109,31 @@ def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse:
         for name in REPORT_ORDER
     ]
     return reduce(DataFrame.unionByName, summaries)
+
+
+def report_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of the three newest finished reports below ``out_dir`` in one table.
+
+    ``report`` names the report; columns that it lacks are null, and ``city``
+    holds the city name of the price extremes too.
+    """
+    reports = [read_report(spark, f"{out_dir.rstrip('/')}/{name}", REPORTS[name])
+               .withColumnRenamed("city_name", "city").withColumn("report", F.lit(name)) for name in REPORT_ORDER]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+    return rows.select("report", *[c for c in rows.columns if c != "report"])
+
+
+def report_changes(saved_reports: DataFrame) -> DataFrame:
+    """Rows that occur more or less often in a report's rerun than in its first run.
+
+    Compares the runs of each edition and report that has both.  Rows are
+    equal if all their texts are, to the letter; a null equals only a null.
+    Saved rows with a null in any column are ignored.
+    """
+    rows = saved_reports.dropna(subset=["edition_id", "report", "rerun", "fields"])
+    both = rows.groupBy("edition_id", "report").agg(F.count_if("rerun").alias("after"), F.count_if(~F.col("rerun")).alias("before"))
+    both = both.where((F.col("after") > 0) & (F.col("before") > 0)).select("edition_id", "report")
+    counted = rows.groupBy("edition_id", "report", "fields").agg(
+        F.count_if(~F.col("rerun")).alias("rows_before"), F.count_if("rerun").alias("rows_after"))
+    return (counted.where(F.col("rows_before") != F.col("rows_after"))
+            .join(both, ["edition_id", "report"], "left_semi"))

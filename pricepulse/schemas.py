@@ -3,7 +3,7 @@
 Inputs are positional: the readers name and type the fields in this order.
 """
 
-from pyspark.sql.types import (DecimalType, FloatType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, FloatType, IntegerType, LongType,
                                ShortType, StringType, StructField, StructType)
 
 MONEY = DecimalType(11, 2)
@@ -45,6 +45,27 @@ USERS = StructType([
     StructField("login_region", IntegerType()),
 ])
 
+PRICE_QUOTES = StructType([
+    StructField("outlet_id", LongType()),
+    StructField("rs_city_id", LongType()),
+    StructField("product_id", LongType()),
+    StructField("observed_day", LongType()),
+    StructField("price", StringType()),
+    StructField("delivered_at", LongType()),
+])
+
+REGION_CITIES = StructType([
+    StructField("login_region", LongType()),
+    StructField("rs_city_id", LongType()),
+])
+
+SAVED_REPORTS = StructType([
+    StructField("edition_id", LongType()),
+    StructField("report", StringType()),
+    StructField("rerun", BooleanType()),
+    StructField("fields", ArrayType(StringType())),
+])
+
 SHOP_LINES = StructType([StructField("line", StringType())])
 
 INPUTS = {
@@ -56,6 +77,9 @@ INPUTS = {
     "users": USERS,
     "shop_price_lines": SHOP_LINES,
     "shop_product_lines": SHOP_LINES,
+    "price_quotes": PRICE_QUOTES,
+    "region_cities": REGION_CITIES,
+    "saved_reports": SAVED_REPORTS,
 }
 
 PRICE_STATS = StructType([

@@ -10,11 +10,11 @@ Spark's state data source.
 """
 
 from pricepulse.streaming.jobs import (above_mean_alerts, city_demographics_stream,
-                                       latest_snapshot, price_stats_stream,
+                                       latest_snapshot, price_stats_stream, quote_corrections,
                                        registrations_daily, run_to_end,
                                        shop_join_stream, stream_table, user_dedup)
 
 __all__ = [
-    "above_mean_alerts", "city_demographics_stream", "latest_snapshot", "price_stats_stream",
+    "above_mean_alerts", "city_demographics_stream", "latest_snapshot", "price_stats_stream", "quote_corrections",
     "registrations_daily", "run_to_end", "shop_join_stream", "stream_table", "user_dedup",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pricepulse import AS_OF_DAY
 from pricepulse.functions import age_days, parse_price, share, two_places
 from pricepulse.operators import bounded_broadcast
-from pricepulse.plans import demography, prices, shop
+from pricepulse.plans import demography, prices, quotes, shop
 from pricepulse.schemas import INPUTS
 from pricepulse.sources.reports import newest_complete
 
@@ -227,3 +227,23 @@ def above_mean_alerts(spark: SparkSession, prices_path: str, stats: DataFrame, w
                .option("checkpointLocation", checkpoint_dir)
                .option("path", out_dir))
     return spark.read.parquet(out_dir)
+
+
+# -- quotes ---------------------------------------------------------------------------------
+
+def quote_corrections(spark: SparkSession, quotes_path: str, out_dir: str, checkpoint_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every price quote at its latest delivered value; return all quotes as they stand.
+
+    Each batch appends the quotes that it changed to ``out_dir``.  Every
+    change of a quote raises its number of deliveries, so its row with the
+    highest number is current, and rows written twice by a replayed batch
+    do no harm.  No correction is too late: the state of a quote never expires.
+    """
+    changes = quotes.current_quotes(stream_table(spark, quotes_path, "price_quotes", max_files_per_trigger))
+    spark.createDataFrame([], changes.schema).write.mode("ignore").parquet(out_dir)
+    run_to_end(changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+               .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(out_dir)))
+    current = F.max(F.struct("deliveries", "price", "first_price")).alias("current")
+    return (spark.read.schema(changes.schema).parquet(out_dir).groupBy(*quotes.QUOTE).agg(current)
+            .select(*quotes.QUOTE, "current.price", "current.first_price", "current.deliveries"))

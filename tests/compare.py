@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["prices", "watchlist", "cities", "products", "city_bridge", "users",
-          "shop_price_lines", "shop_product_lines"]
+          "shop_price_lines", "shop_product_lines", "price_quotes", "region_cities", "saved_reports"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> list[tuple]:
