@@ -269,14 +269,17 @@ class BytePairCodec:
                                                                    taken.buffers()[2]]).cast(pa.binary())
 
 
-def _with_column(df: DataFrame, source: str, field: StructField, convert) -> DataFrame:
-    """``df`` with one more column, made from ``source`` batch by batch; it replaces one of the same name."""
+def _with_column(df: DataFrame, source: str, field: StructField, convert, split=iter) -> DataFrame:
+    """``df`` with one more column, made from ``source`` batch by batch; it replaces one of the same name.
+
+    ``split`` cuts the batches, whose source column is named ``_source``, into smaller ones.
+    """
     kept = [c for c in df.columns if c.lower() != field.name.lower()]
     columns = [f"`{c}`" for c in kept]
     schema = StructType([df.schema[c] for c in kept] + [field])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in split(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], convert(batch.column(len(kept)))],
                                              names=[*kept, field.name])
 
@@ -291,12 +294,8 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "i
     """
     codec = df.sparkSession.sparkContext.broadcast(BytePairCodec(tokens))
 
-    def convert(column: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays([column], names=["text"])
-        encoded = [codec.value.encode(part.column(0)) for part in parts(iter([batch]))]
-        return pa.concat_arrays(encoded) if encoded else pa.array([], pa.list_(pa.int32()))
-
-    return _with_column(df, text, StructField(ids, ArrayType(IntegerType())), convert)
+    return _with_column(df, text, StructField(ids, ArrayType(IntegerType())), lambda column: codec.value.encode(column),
+                        split=lambda batches: parts(batches, "_source"))
 
 
 def decode(df: DataFrame, tokens: list[bytes], ids: str = "ids", decoded: str = "decoded") -> DataFrame:

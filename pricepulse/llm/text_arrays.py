@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 """Text is worked on in parts of about so many bytes; a longer text is a part of its own."""
 
 IS_SPACE = np.zeros(256, dtype=bool)
