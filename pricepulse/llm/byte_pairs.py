@@ -25,7 +25,7 @@ from pricepulse.llm.text_arrays import mixed, parts, ragged, range_hashes, text_
 
 LETTER, NUMBER, SPACE, SIGN = 1, 2, 3, 4
 
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 """Merged pre-tokens that a worker remembers before it starts over (a cache only)."""
 
 

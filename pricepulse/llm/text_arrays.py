@@ -90,7 +90,7 @@ def range_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
 
     A polynomial over the bytes; prefix sums give all ranges in one pass.
     """
-    size = max(2 * PART_BYTES, 1 << int(len(data)).bit_length())
+    size = max(4 * PART_BYTES, 1 << int(len(data)).bit_length())
     powers, inverse = _powers(size)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_byte_values()[data] * powers[:len(data)], out=total[1:])
