@@ -1,11 +1,12 @@
 """Near-duplicate documents by ProbMinHash, banding and verification.
 
-A text is the set of its five-word shingles, each weighted by how often it
-occurs.  ProbMinHash runs a Poisson process per shingle, faster for heavier
-ones, and keeps the shingle that arrives first in each register; processes stop
-as soon as they can no longer change a register.  The share of equal registers
-estimates the probability Jaccard similarity.  Bands of registers propose
-pairs, whose real Jaccard similarity is then computed from their shingles.
+ProbMinHash runs a Poisson process per five-word shingle of a text, faster for
+heavier ones, and keeps the shingle that arrives first in each register;
+processes stop as soon as they can no longer change a register.  The share of
+equal registers estimates the probability Jaccard similarity.  Every text has
+registers in which all its different shingles weigh the same; a text that
+repeats some also has registers in which these weigh more.  Bands of either
+propose pairs, whose Jaccard similarity is then computed from their shingles.
 """
 
 from __future__ import annotations
@@ -113,12 +114,21 @@ def parities(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Per document: content (a digest of its shingles), one key per band, the lowest bit of every register, and parities.
+    """Per document: content (a digest of its shingles), keys of its bands, the lowest bit of every register, and parities.
 
-    Texts without words are left out.
+    The bits are those of the registers with equal weights.  Where repeated
+    shingles change a band's key, the document has both keys.  Texts without
+    words are left out.
     """
     salts = mixed(np.arange(1, bands + 1))
 
+    def band_keys(found: np.ndarray) -> np.ndarray:
+        found = found.reshape(len(found), bands, band_rows)
+        keys = np.tile(salts, (len(found), 1))
+        for k in range(band_rows):
+            keys = mixed(keys * np.uint64(3) + found[:, :, k])
+        return keys
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, part_bytes=1 << 19):
             data, starts = text_rows(part.column("text"))
@@ -131,20 +141,23 @@ def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
             for i in range(2):
                 content[i] = np.add.reduceat(mixed(mixed(hashes + np.uint64(i)) + position), offsets[some])
             own = np.concatenate([[0], np.cumsum(np.diff(offsets)[some])])
-            found = registers(hashes, own, bands * band_rows)
+            row = np.repeat(np.arange(len(some)), np.diff(own))
+            fresh = _distinct(hashes, row)
+            odd, distinct = parities(hashes, own)
+            found = registers(hashes[fresh], np.concatenate([[0], np.cumsum(distinct)]), bands * band_rows)
+            repeats = np.diff(own) > distinct
+            heavier = registers(hashes[repeats[row]], np.concatenate([[0], np.cumsum(np.diff(own)[repeats])]), bands * band_rows)
             bits = np.zeros((len(some), -(-found.shape[1] // 64) * 64), dtype=np.uint8)
             bits[:, :found.shape[1]] = found & np.uint64(1)
-            odd, distinct = parities(hashes, own)
             bits = np.packbits(np.hstack([bits, odd]), axis=1).view(np.int64)
-            found = found.reshape(len(some), bands, band_rows)
-            keys = np.tile(salts, (len(some), 1))
-            for k in range(band_rows):
-                keys = mixed(keys * np.uint64(3) + found[:, :, k])
+            keys = np.tile(band_keys(found), 2)
+            keys[repeats, bands:] = band_keys(heavier)
+            differs = np.hstack([np.ones((len(some), bands), dtype=bool), keys[:, bands:] != keys[:, :bands]])
+            ends = np.concatenate([[0], np.cumsum(differs.sum(axis=1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(some)), pa.array(content[0].view(np.int64)),
                  pa.array(content[1].view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, bands, dtype=np.int32)),
-                                          pa.array(keys.view(np.int64).ravel())),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[differs].view(np.int64))),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, bits.size + 1, bits.shape[1], dtype=np.int32)),
                                           pa.array(bits.ravel())),
                  pa.array(distinct.astype(np.int64))],

@@ -50,6 +50,9 @@ def test_classes_equal_brute_force(spark):
     chain = prose(99, 300)  # each text is near its neighbours only
     for step in range(12):
         texts[2_000_000 - step * 7] = " ".join(chain[step * 15:step * 15 + 180])
+    for pair in range(8):  # the copy repeats a new passage, which adds few different shingles
+        base, passage = prose(200 + pair, 300), prose(300 + pair, 40)
+        texts |= {3_000_000 + 2 * pair: " ".join(base), 3_000_001 + 2 * pair: " ".join(base + passage * 30)}
     texts |= {1: None, 2: "", 3: " \n", 4: "one two", 5: "one  two\n", 6: "one three", 7: "la " * 3000, 8: "la " * 4000}
     df = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, class_id string")
     assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(df).collect()} == brute_force(texts)
