@@ -4,7 +4,9 @@ The standard library's parser streams a page once.  Its text falls into lines,
 one per block element, each with the number of tags in it.  Text per tag, smoothed
 over neighbouring lines with a Gaussian, separates running text from
 lists of links; the region with most running text is the article.  Parts that
-the page itself marks as menus, adverts, comments and the like never count.
+the page itself marks as menus, adverts, comments and the like do not count, but
+an article or main element inside such a part is a region like any other: the
+mark may only say what else a wrapper holds.
 """
 
 from __future__ import annotations
@@ -35,21 +37,27 @@ MARKS = frozenset("ad ads advert advertisement adverts alert banner breadcrumb b
                   "consent contentinfo cookie cookies dialog disqus login menu modal nav navbar navigation newsletter notice "
                   "notices pagination popup promo promoted promotion related replies search share sharing sidebar signup "
                   "social sponsor sponsored subscribe toolbar".split())
+#: Of these, words for texts by others than the article's author, which may be article elements too.
+OTHERS = frozenset("ad ads advert advertisement adverts comment comments disqus promo promoted promotion related replies "
+                   "sponsor sponsored".split())
+SHOWN, DOUBTFUL, OTHER, NEVER = range(4)
+"""How a part counts: as text; only where it holds an article; so only if there is no other article; not at all."""
+OUTSIDE, IN_FORM = range(2)
+"""Regions outside of article elements; those after them are articles."""
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text pieces, tags in them, region], skipping marked parts."""
+    """Collects lines as [text pieces, tags in them, region], skipping marked parts outside of the articles in them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = [[[], 1, 0]]
-        self.open: list[tuple[str, bool, int]] = []
-        self.skipping = 0
-        self.regions = 0
+        self.open: list[tuple[str, int, int]] = []
+        self.by_others = [False, False]
 
     def _region(self) -> int:
-        return self.open[-1][2] if self.open else 0
+        return self.open[-1][2] if self.open else OUTSIDE
 
     def _break(self) -> None:
         if self.lines[-1][0]:
@@ -57,15 +65,11 @@ class _Lines(HTMLParser):
         else:
             self.lines[-1][2] = self._region()
 
-    def _close(self, count: int) -> None:
-        for _ in range(count):
-            self.skipping -= self.open.pop()[1]
-
     def _close_open(self, names: tuple[str, ...], within: frozenset[str]) -> None:
         """End the innermost of ``names`` and all inside it, looking no farther out than ``within``."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in names:
-                self._close(len(self.open) - i)
+                del self.open[i:]
                 if self.open and self.open[-1][0] in names:
                     self._close_open(names, within)
                 return
@@ -82,33 +86,42 @@ class _Lines(HTMLParser):
         self.lines[-1][1] += 1
         if tag in VOID:
             return
-        region = self._region()
-        if tag in ARTICLES and not any(name in ARTICLES for name, _, _ in self.open):
-            self.regions += 1
-            region = self.regions
-        skipped = tag in NEVER_TEXT or self._marked(tag, attrs) or (
-            tag == "header" and not any(name in ARTICLES for name, _, _ in self.open))
-        self.open.append((tag, skipped, region))
-        self.skipping += skipped
+        region, around = self._region(), self.open[-1][1] if self.open else SHOWN
+        counts = self._marked(tag, attrs)
+        articles = [name for name, _, _ in self.open if name in ARTICLES]
+        if tag == "form" and counts == SHOWN:
+            counts = DOUBTFUL if articles else SHOWN
+            region = region if articles else IN_FORM
+        elif tag in NEVER_TEXT or tag == "header" and not articles:
+            counts = NEVER
+        # An article within an article is a comment on it or the like.
+        if tag in ARTICLES and counts == SHOWN and around != NEVER and (
+                not articles or around != SHOWN and "article" not in articles):
+            region = len(self.by_others)
+            self.by_others.append(around == OTHER)
+            around = SHOWN
+        self.open.append((tag, max(around, counts), region))
         if tag not in INLINE:
             self._break()
 
     @staticmethod
-    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _marked(tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in ("html", "body"):
-            return False
+            return SHOWN
+        counts = SHOWN
         for name, value in attrs:
             if name in ("class", "id", "role"):
-                if not MARKS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value or "").lower())):
-                    return True
+                words = MARKS.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value or "").lower()))
+                if words:
+                    counts = max(counts, NEVER if name == "role" else DOUBTFUL if OTHERS.isdisjoint(words) else OTHER)
             elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value or "", re.I):
-                return True
-        return False
+                return NEVER
+        return counts
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self._close(len(self.open) - i)
+                del self.open[i:]
                 break
             if self.open[i][0] not in INLINE and tag in INLINE:
                 break
@@ -119,7 +132,7 @@ class _Lines(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
+        if not self.open or self.open[-1][1] == SHOWN:
             self.lines[-1][0].append(data)
 
 
@@ -144,11 +157,14 @@ def main_text(html: str | None) -> str:
     dense = np.convolve(ratio, SMOOTHING)[2:-2] / weight
     region = np.array([line[2] for line in lines])
     running = np.bincount(region, np.where(dense >= dense.mean() / 2, [len(line[0]) for line in lines], 0))
-    if len(running) > 1 and running[1:].any():
-        chosen = np.flatnonzero(region == 1 + int(np.argmax(running[1:])))
+    articles = np.flatnonzero(running[IN_FORM + 1:]) + IN_FORM + 1
+    if len(articles):
+        own = [i for i in articles if not parser.by_others[i]]
+        chosen = np.flatnonzero(region == max(own or articles, key=lambda i: running[i]))
     else:
-        cluster = np.flatnonzero(np.minimum(ratio, dense) >= dense.mean() / 2)
-        chosen = range(cluster[0], cluster[-1] + 1) if len(cluster) else range(len(lines))
+        chosen = np.flatnonzero(region == int(np.argmax(running)))
+        cluster = np.flatnonzero(np.minimum(ratio, dense)[chosen] >= dense[chosen].mean() / 2)
+        chosen = chosen[cluster[0]:cluster[-1] + 1] if len(cluster) else chosen
     return " ".join(lines[i][0] for i in chosen)
 
 

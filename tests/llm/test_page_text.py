@@ -20,6 +20,16 @@ PAGES = {
     "no article element": (
         f"<div><a href=1>One</a></div><div><a href=2>Two</a></div><div><a href=3>Three</a></div><div><a href=4>Four</a></div>"
         f"<div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>", f"{LONG}Short. {LONG}".strip()),
+    "wrapper named after its sidebar": (
+        f"<p>Top</p><div class='content-sidebar-wrap'><main><h1>Head</h1><p>{LONG}</p></main><div class='sidebar'>{LONG}</div></div>",
+        f"Head {LONG}".strip()),
+    "article in a marked part of main": (f"<main><p>Top</p><div class='has-sidebar'><article><p>{LONG}</article></div></main>", LONG.strip()),
+    "page in a form": (f"<form><nav>Menu</nav><article><p>{LONG}</p></article></form><p>Left over</p>", LONG.strip()),
+    "page in a form without article element": (f"<p>Left over</p><form><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}{LONG}".strip()),
+    "longer comments": (
+        f"<article><p>{LONG}</p><div class='comments'><article>{LONG * 2}</article></div></article>"
+        f"<div id='comments'><article>{LONG * 2}</article></div>", LONG.strip()),
+    "hidden article": (f"<div hidden><article>{LONG * 2}</article></div><article>Seen</article>", "Seen"),
     "inline tags join": ("<article>un<b>believ</b>able&nbsp; &#233;t&eacute;\n\n x</article>", "unbelievable été x"),
     "unclosed": ("<main><p>Only <i>this", "Only this"),
     "text alone": ("just text", "just text"),
