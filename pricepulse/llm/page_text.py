@@ -48,11 +48,11 @@ SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Collects lines as [text pieces, tags in them, region], skipping marked parts outside of the articles in them."""
+    """Collects lines as [text pieces, tags in them, region, characters in links], skipping marked parts outside of the articles in them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [[[], 1, 0]]
+        self.lines: list[list] = [[[], 1, OUTSIDE, 0]]
         self.open: list[tuple[str, int, int]] = []
         self.by_others = [False, False]
 
@@ -61,7 +61,7 @@ class _Lines(HTMLParser):
 
     def _break(self) -> None:
         if self.lines[-1][0]:
-            self.lines.append([[], 1, self._region()])
+            self.lines.append([[], 1, self._region(), 0])
         else:
             self.lines[-1][2] = self._region()
 
@@ -134,25 +134,28 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open or self.open[-1][1] == SHOWN:
             self.lines[-1][0].append(data)
+            if any(name == "a" for name, _, _ in self.open):
+                self.lines[-1][3] += len(data.strip())
 
 
 def main_text(html: str | None) -> str:
     """The article of a page with white space made single; empty if there is none.
 
     Within the chosen region every line counts, however short.  On a page
-    without an article element, lines count from the first to the last one that
-    is dense itself and among dense lines.
+    without an article element, lines count from the first to the last one among
+    dense lines that is not mostly links, so a headline or a short last
+    paragraph stays with the text beside it.
     """
     if not html:
         return ""
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = [(" ".join("".join(pieces).split()), tags, region) for pieces, tags, region in parser.lines]
+    lines = [(" ".join("".join(pieces).split()), tags, region, linked) for pieces, tags, region, linked in parser.lines]
     lines = [line for line in lines if line[0]]
     if not lines:
         return ""
-    ratio = np.array([len(text) / tags for text, tags, _ in lines])
+    ratio = np.array([len(text) / tags for text, tags, _, _ in lines])
     weight = np.convolve(np.ones(len(lines)), SMOOTHING)[2:-2]
     dense = np.convolve(ratio, SMOOTHING)[2:-2] / weight
     region = np.array([line[2] for line in lines])
@@ -163,7 +166,8 @@ def main_text(html: str | None) -> str:
         chosen = np.flatnonzero(region == max(own or articles, key=lambda i: running[i]))
     else:
         chosen = np.flatnonzero(region == int(np.argmax(running)))
-        cluster = np.flatnonzero(np.minimum(ratio, dense)[chosen] >= dense[chosen].mean() / 2)
+        links = np.array([2 * linked > len(text) for text, _, _, linked in lines])
+        cluster = np.flatnonzero((dense[chosen] >= dense[chosen].mean() / 2) & ~links[chosen])
         chosen = chosen[cluster[0]:cluster[-1] + 1] if len(cluster) else chosen
     return " ".join(lines[i][0] for i in chosen)
 

@@ -20,6 +20,9 @@ PAGES = {
     "no article element": (
         f"<div><a href=1>One</a></div><div><a href=2>Two</a></div><div><a href=3>Three</a></div><div><a href=4>Four</a></div>"
         f"<div><p>{LONG}</p><p>Short.</p><p>{LONG}</p></div>", f"{LONG}Short. {LONG}".strip()),
+    "short lines at both ends": (
+        f"<div><a href=1>One</a></div><div><a href=2>Two</a></div><h1>A short headline</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>"
+        f"<p>Yes.</p><div><a href=3>Three</a></div>", f"A short headline {LONG}{LONG}{LONG}Yes."),
     "wrapper named after its sidebar": (
         f"<p>Top</p><div class='content-sidebar-wrap'><main><h1>Head</h1><p>{LONG}</p></main><div class='sidebar'>{LONG}</div></div>",
         f"Head {LONG}".strip()),
