@@ -46,16 +46,36 @@ def test_read_back(spark):
 
 
 def test_tree_is_depth_first_and_shares_turns(spark):
-    rows = sorted(chat_tree(conversation_turns(chats(spark))).collect(), key=lambda r: r["start"])
+    turns = conversation_turns(chats(spark))
+    tree, runs = chat_tree(turns)
+    rows, attends = sorted(tree.collect(), key=lambda r: r["start"]), {r["run"]: r["attends"] for r in runs.collect()}
     assert len(rows) == 3 + 2 + 2 + 2 + 2 + 1
+    parents = {r["node"]: r["parent"] for r in turns.collect()}
+    by_node = {r["node"]: r for r in rows}
     end = 0
     for row in rows:
         assert row["start"] == end
         end += len(row["text"])
-        above = [r for r in rows if row["path"].startswith(r["path"]) and r is not row]
-        assert [(s["start"], s["stop"]) for s in row["attends"]] == [(r["start"], r["start"] + len(r["text"])) for r in above]
+        above, node = [], parents[row["node"]]
+        while node:
+            above.insert(0, by_node[node])
+            node = parents[node]
+        seen = [i for s in attends[row["run"]] for i in range(s["start"], s["stop"])] + list(range(row["run"], row["start"]))
+        assert seen == [i for r in above for i in range(r["start"], r["start"] + len(r["text"]))]
         assert row["position"] == sum(len(r["text"]) for r in above)
         assert all(r["start"] < row["start"] for r in above)
+    assert len(attends) == 1 + 2 + 1 + 1 + 1
+
+
+def test_long_conversations_take_room_by_branches(spark):
+    # Chat turns made up for the test; the conversation without an id and another share their first half.
+    rows = [(i, turn, "assistant", f"{turn} {i if turn >= 10_000 else ''}") for i in (None, 1) for turn in range(20_000)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: r for r in formatted_conversations(df).collect()}
+    for i in (None, 1):
+        learned = "".join(text for conv_id, _, _, text in rows if conv_id == i)
+        assert (found[i]["n_turns"], found[i]["loss_sha256"]) == (20_000, hashlib.sha256(learned.encode()).hexdigest())
+    assert sorted(len(r["attends"]) for r in chat_tree(conversation_turns(df))[1].collect()) == [0, 1, 1]
 
 
 def test_empty_table(spark):
