@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.llm import byte_pairs, language, mixing, near_duplicates, neighbours, page_text, quality, substrings
+from pricepulse.llm import (byte_pairs, language, mixing, near_duplicates, neighbours, packing, page_text, quality,
+                            substrings)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document as its text shows it."""
     return language.document_languages(_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of all documents in as few sequences of at most 1,024 as can be.
+
+    ``tokenizer_dir`` (default: the environment's ``TOKENIZER_DIR``) holds the
+    rank file.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.packed_pieces(_table(spark, tables_dir, "documents"), byte_pairs.read_ranks(ranks))
