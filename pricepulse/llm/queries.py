@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepulse.llm import (byte_pairs, language, mixing, near_duplicates, neighbours, packing, page_text, quality,
-                            substrings)
+from pricepulse.llm import (byte_pairs, language, mixing, near_duplicates, neighbours, packing, page_text, phrases,
+                            quality, substrings)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.packed_pieces(_table(spark, tables_dir, "documents"), byte_pairs.read_ranks(ranks))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))

@@ -52,9 +52,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def word_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Positions where a run of bytes other than ASCII white space begins in its row."""
-    solid = ~IS_SPACE[data]
+def word_starts(data: np.ndarray, starts: np.ndarray, space: np.ndarray = IS_SPACE) -> np.ndarray:
+    """Positions where a run of bytes other than ASCII white space (or those marked in ``space``) begins in its row."""
+    solid = ~space[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     first = starts[:-1][starts[:-1] < starts[1:]]
@@ -62,6 +62,13 @@ def word_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def word_array(data: np.ndarray, begins: np.ndarray, space: np.ndarray = IS_SPACE) -> pa.Array:
+    """The words that begin at ``begins`` (all of ``data``, from :func:`word_starts`) as an Arrow array of bytes."""
+    solid = ~space[data]
+    before = np.concatenate([np.cumsum(solid, dtype=np.int64)[begins] - 1, [np.count_nonzero(solid)]])
+    return pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(before), pa.py_buffer(data[solid])])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each 64-bit value, one to one."""
     x = values.astype(np.uint64)
