@@ -1,6 +1,6 @@
 """Phrases of two to four words that occur together more often than their parts suggest.
 
-One pass over the texts counts the phrases of each length.  Inside a part of
+Inside a part of
 the texts, words are numbered by frequency, so that neighbouring words are
 cells of a square that is densest in one corner: full tiles of it are counted
 with one array per tile, the others as sorted coordinates.  Frequent pairs are
@@ -8,13 +8,16 @@ numbered again in the same way, and a pair followed by a pair is three words.
 Spark adds up the counts of all parts.
 
 A longer phrase can only be frequent if both phrases of one word less in it
-are.  A bit table of fixed size, broadcast between passes, rules out nearly all
-others before they are counted; it never rules out a frequent one.
+are.  So each length takes one pass over the texts, which counts 64-bit keys of
+the phrases, and the last pass counts the phrases themselves.  A bit table of
+fixed size, broadcast between passes, marks the frequent keys and rules out
+nearly all other phrases; it never rules out a frequent one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pricepulse.llm.storage import settled
 from pricepulse.llm.text_arrays import IS_SPACE, mixed, parts, range_hashes, text_rows, word_array, word_starts
 
 LONGEST = 4
-TEXT_PART = 1 << 23
+TEXT_PART = 1 << 22
 TILE = 1024
 FILTER_BITS = 1 << 26
 
@@ -60,12 +63,16 @@ def pair_counts(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndar
     return codes[order], counts[order]
 
 
-def _ranked(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by falling count, and each entry's place in that order."""
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype=np.int64)
-    rank[order] = np.arange(len(order))
-    return order, rank
+class Phrases(NamedTuple):
+    """Distinct phrases of some texts: the words they are made of (one column per place), keys and counts."""
+
+    words: pa.Array
+    members: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def texts(self) -> pa.Array:
+        return pc.binary_join_element_wise(*(self.words.take(pa.array(m)) for m in self.members.T), " ")
 
 
 def _passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -73,11 +80,11 @@ def _passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def text_phrases(column: pa.Array, size: int, tables: list[np.ndarray]) -> tuple[pa.Array, np.ndarray, np.ndarray, int]:
-    """Distinct phrases of ``size`` words in the texts, their keys and counts, and the number of all words.
+def text_phrases(column: pa.Array, longest: int, tables: list[np.ndarray]) -> Iterator[Phrases]:
+    """The distinct words of the texts, then their phrases of 2, 3, ... ``longest`` words.
 
-    ``tables[k]`` marks the keys of the frequent phrases of ``k + 1`` words; phrases
-    with a part that it does not mark are left out.
+    ``tables[k]`` marks the keys of the frequent phrases of ``k + 1`` words; those that
+    it does not mark, and all longer phrases with one of them inside, are left out.
     """
     data, rows = text_rows(column)
     data = _LOWER[data]
@@ -85,68 +92,83 @@ def text_phrases(column: pa.Array, size: int, tables: list[np.ndarray]) -> tuple
     words = word_array(data, begins, _OUTSIDE).dictionary_encode()
     ids, names = words.indices.to_numpy().astype(np.int64), words.dictionary
     if len(ids) == 0:
-        return pa.array([], pa.string()), np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        return
     ends, raw = names.buffers()[1:]
     ends = np.frombuffer(ends, np.int64)[:len(names) + 1]
     keys = range_hashes(np.frombuffer(raw, np.uint8)[:ends[-1]], ends[:-1], ends[1:])
-    counts = np.bincount(ids, minlength=len(names))
-    if size == 1:
-        return names.cast(pa.string()), keys, counts, len(ids)
-
+    names = names.cast(pa.string())
     passed = np.cumsum(IS_BREAK[data], dtype=np.int64)[begins] + np.searchsorted(rows, begins, side="right")
     joined = passed[1:] == passed[:-1]
-    order, rank = _ranked(counts)
-    keys = keys[order]
-    members = order[:, None]
-    ids = np.where(_passes(tables[0], keys)[rank[ids]], rank[ids], -1)
-    for length in range(2, size + 1):
-        at = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0) & joined)
-        left, right, across = ids[at], ids[at + 1], len(keys)
-        codes, counts = pair_counts(left, right, across)
-        first, second = codes // across, codes % across
-        keys = mixed(keys[first] * np.uint64(3) + keys[second])
-        members = np.column_stack([members[first], members[second][:, -1]])
-        if length < size:
-            order, rank = _ranked(np.where(_passes(tables[length - 1], keys), counts, 0))
-            place = rank[np.searchsorted(codes, left * across + right)]
-            frequent = np.count_nonzero(_passes(tables[length - 1], keys))
-            ids = np.full(len(ids), -1, dtype=np.int64)
-            ids[at] = np.where(place < frequent, place, -1)
-            keys, members = keys[order[:frequent]], members[order[:frequent]]
-    names = names.cast(pa.string())
-    phrases = pc.binary_join_element_wise(*(names.take(pa.array(m)) for m in members.T), " ")
-    return phrases, keys, counts, int(counts.sum())
-
-
-def _phrase_counts(documents: DataFrame, size: int, tables: list[np.ndarray], least: int) -> DataFrame:
-    """lang, phrase, key and f of the phrases of ``size`` words that occur at least ``least`` times.
-
-    With ``size`` 1 there is also a row per language with a null phrase: the number of all its words.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
 
+    at, members, counts = np.arange(len(ids)), np.arange(len(names))[:, None], np.bincount(ids, minlength=len(names))
+    for size in range(1, longest + 1):
+        if size <= len(tables):
+            frequent = np.flatnonzero(_passes(tables[size - 1], keys))
+            order = frequent[np.argsort(-counts[frequent], kind="stable")]
+            rank = np.full(len(keys), -1, dtype=np.int64)
+            rank[order] = np.arange(len(order))
+            ids, members, keys, counts = rank[ids], members[order], keys[order], counts[order]
+        yield Phrases(names, members, keys, counts)
+        if size < longest:
+            # ``here[i]`` is the phrase that begins at word i; one that begins there and one at the next word overlap.
+            here = np.full(len(begins), -1, dtype=np.int64)
+            here[at] = ids
+            at = np.flatnonzero((here[:-1] >= 0) & (here[1:] >= 0) & joined)
+            left, right, across = here[at], here[at + 1], len(keys)
+            codes, counts = pair_counts(left, right, across)
+            ids = np.searchsorted(codes, left * across + right)
+            first, second = codes // max(across, 1), codes % max(across, 1)
+            keys = mixed(keys[first] * np.uint64(3) + keys[second])
+            members = np.column_stack([members[first], members[second][:, -1]])
+
+
+def _by_language(documents: DataFrame, schema: str, found: Callable[[pa.Array], Iterator[tuple]]) -> DataFrame:
+    """The columns that ``found`` gives for the texts of one language at a time, after its name."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches, part_bytes=TEXT_PART):
             for lang in pc.unique(part.column("lang")):
                 some = part.filter(pc.equal(part.column("lang"), lang))
-                phrases, keys, counts, words = text_phrases(some.column("text"), size, shared.value)
-                if size == 1:
-                    phrases = pa.concat_arrays([phrases, pa.nulls(1, pa.string())])
-                    keys, counts = np.append(keys, np.uint64(0)), np.append(counts, words)
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(phrases), pa.string()), phrases,
-                                                  pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                                 names=["lang", "phrase", "key", "f"])
-
-    counted = documents.mapInArrow(count, "lang string, phrase string, key long, f long")
-    return (counted.groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f"))
+                for columns in found(some.column("text")):
+                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(columns[0]), pa.string()), *columns],
+                                                     names=["lang", *(c.split()[0] for c in schema.split(", "))])
+
+    return documents.mapInArrow(count, f"lang string, {schema}")
+
+
+def _word_counts(documents: DataFrame, least: int) -> DataFrame:
+    """lang, phrase, key and f of all words that occur ``least`` times; the row with a null phrase counts all words."""
+    def words(texts: pa.Array) -> Iterator[tuple]:
+        number = 0
+        for found in text_phrases(texts, 1, []):
+            number = int(found.counts.sum())
+            yield found.texts(), pa.array(found.keys.view(np.int64)), pa.array(found.counts)
+        yield pa.nulls(1, pa.string()), pa.array([0]), pa.array([number])
+
+    counts = _by_language(documents, "phrase string, key long, f long", words)
+    return (counts.groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f"))
             .where(F.col("phrase").isNull() | (F.col("f") >= least)))
 
 
+def _frequent_keys(documents: DataFrame, size: int, tables: list[np.ndarray], least: int) -> DataFrame:
+    """The keys of the phrases of ``size`` words that occur ``least`` times, counted without their texts.
+
+    Phrases that share a key by chance are counted together, so none is missed.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tables)
+
+    def keys(texts: pa.Array) -> Iterator[tuple]:
+        for found in text_phrases(texts, size, shared.value):
+            if found.members.shape[1] == size:
+                yield pa.array(found.keys.view(np.int64)), pa.array(found.counts)
+
+    counts = _by_language(documents, "key long, f long", keys)
+    return counts.groupBy("lang", "key").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+
+
 def _filter_table(counts: DataFrame) -> np.ndarray:
-    """Bits set for the keys of all phrases in ``counts``; its size does not depend on how many there are."""
+    """Bits set for all keys in ``counts``; its size does not depend on how many there are."""
     bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    words = (counts.where(F.col("phrase").isNotNull())
-             .groupBy(F.shiftright(bit, 15).alias("block"))
+    words = (counts.groupBy(F.shiftright(bit, 15).alias("block"))
              .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")).collect())
     table = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for row in words:
@@ -163,17 +185,21 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = LONGE
     a language.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    tables: list[np.ndarray] = []
-    found = []
-    for size in range(1, longest + 1):
-        counts = settled(_phrase_counts(texts, size, tables, least), "phrases")
-        found.append(counts.select("lang", "phrase", F.lit(size).alias("size"), "f"))
-        if size < longest:
-            tables = [*tables, _filter_table(counts)]
-    whole = found[0]
-    for counts in found[1:]:
-        whole = whole.unionByName(counts)
-    return whole
+    words = settled(_word_counts(texts, least), "phrases")
+    tables = [_filter_table(words.where(F.col("phrase").isNotNull()))]
+    for size in range(2, longest):
+        tables = [*tables, _filter_table(_frequent_keys(texts, size, tables, least))]
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
+
+    def phrases(column: pa.Array) -> Iterator[tuple]:
+        for found in text_phrases(column, longest, shared.value):
+            size = found.members.shape[1]
+            if size > 1:
+                yield found.texts(), pa.array(np.full(len(found.keys), size, np.int32)), pa.array(found.counts)
+
+    longer = (_by_language(texts, "phrase string, size int, f long", phrases)
+              .groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
+    return words.select("lang", "phrase", F.lit(1).alias("size"), "f").unionByName(settled(longer, "phrases"))
 
 
 def _words(first: Column, number: Column) -> Column:
