@@ -27,10 +27,13 @@ def parse_price(text: Column | str) -> Column:
     """Price text with a decimal comma read as a 32-bit float.
 
     Every comma becomes a dot and the result is cast; outer white space is
-    allowed.  Grouped digits (``1 234,50`` or ``1.234,50``), words, empty and
-    null text give null, so one bad row never fails a job.
+    allowed.  Grouped digits (``1 234,50`` or ``1.234,50``), words, numbers
+    beyond the range of a 32-bit float, empty and null text give null, so one
+    bad row never fails a job or spoils a mean.
     """
-    return _digits(text).try_cast("float")
+    number = _digits(text).try_cast("float")
+    # Dividing by 0 gives null; unlike a condition around the number, this parses each text once.
+    return F.try_divide(number, F.when(F.abs(number) < float("inf"), 1.0).otherwise(0.0)).cast("float")
 
 
 def parse_price_decimal(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pricepulse.plans import comparisons, demography, extremes, models, prices, quality, quotes, report_chain, shop
 from pricepulse import streaming
 from pricepulse.plans.report_chain import ReportInputs
-from pricepulse.session import checkpoint_root, fresh_folder
+from pricepulse.session import checkpoint_root, fresh_folder, stored
 from pricepulse.sources import Tables, read_report, write_report
 
 
@@ -288,8 +288,11 @@ def city_dearest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_price_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Third report: price extremes of the demographically extreme cities, saved and read back."""
     t = _tables(spark, tables_dir)
-    report = extremes.city_price_extremes(settled_demographics(t), t.cities, t.prices, t.products)
-    return saved_report(spark, "city_price_extremes", report)
+    cells = stored(prices.price_cells(t.prices), "price-cells")
+    watched = prices.watched_only(cells, t.watchlist)
+    qualifying = prices.qualifying_city_ids(watched, prices.price_stats_from_cells(watched), t.watchlist)
+    report = stored(demography.city_demographics(qualifying, t.cities, t.city_bridge, t.users), "demographics")
+    return saved_report(spark, "city_price_extremes", extremes.extremes_from_cells(report, t.cities, cells, t.products))
 
 
 def city_price_extremes_all(spark: SparkSession, tables_dir: str) -> DataFrame:

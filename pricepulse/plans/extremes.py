@@ -5,11 +5,10 @@ and most female extremes (all ties) are looked up again by name, so every
 city id sharing that name pools its prices.  Per name the products at the
 lowest and highest price are kept with all ties and paired.
 
-Scale notes.  The extreme names, the city ids behind them and the product
-catalogue are bounded by the fixed catalogues and are broadcast after a
-size check, so ``prices`` is only scanned and filtered.  The per-city
-bounds come from partial aggregates instead of a window over the city,
-which would give a hot city's rows to one task.
+Scale notes.  ``prices`` is read once and collapsed to one cell per city and
+product, with both ends of its prices and how many rows are at each.  All
+later steps work on cells, which the fixed catalogues bound; the pairs of a
+city with very many tied rows are dealt over all tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions import parse_price
-from pricepulse.operators import bounded_broadcast, pair_extremes, rows_at_extreme, rows_at_extremes
+from pricepulse.operators import at_either_end, bounded_broadcast, pair_extremes, repeated, value_ends
+from pricepulse.plans.prices import price_cells
 
 
 def demographic_bounds(demographics: DataFrame) -> DataFrame:
@@ -57,12 +57,11 @@ def readable_price_rows(prices: DataFrame) -> DataFrame:
                    & F.col("price").isNotNull()))
 
 
-def named_prices(names: DataFrame | None, cities: DataFrame, prices: DataFrame,
-                 products: DataFrame) -> DataFrame:
-    """Catalogue-named prices of the cities called by ``names`` (all named cities if None).
+def _named(names: DataFrame | None, cities: DataFrame, rows: DataFrame, products: DataFrame) -> DataFrame:
+    """``rows`` (by rs_city_id and product_id) of the cities called by ``names``, with city and product names.
 
     Each name takes every city id that carries it; products missing from
-    the catalogue drop.  Columns: city, city_id, product_id, product, price.
+    the catalogue drop.
     """
     named = cities.where(F.col("city").isNotNull() & F.col("city_id").isNotNull())
     if names is not None:
@@ -71,9 +70,17 @@ def named_prices(names: DataFrame | None, cities: DataFrame, prices: DataFrame,
     named = bounded_broadcast(named.select("city", "city_id"), bound=cities)
     catalogue = bounded_broadcast(
         products.where(F.col("product_id").isNotNull()).select("product_id", "product"), bound=products)
-    rows = readable_price_rows(prices)
     return (rows.join(named, rows["rs_city_id"] == named["city_id"], "inner")
-            .join(catalogue, "product_id", "inner")
+            .join(catalogue, "product_id", "inner"))
+
+
+def named_prices(names: DataFrame | None, cities: DataFrame, prices: DataFrame,
+                 products: DataFrame) -> DataFrame:
+    """Catalogue-named prices of the cities called by ``names`` (all named cities if None).
+
+    Columns: city, city_id, product_id, product, price.
+    """
+    return (_named(names, cities, readable_price_rows(prices), products)
             .select("city", "city_id", "product_id", "product", "price"))
 
 
@@ -83,45 +90,51 @@ def named_city_prices(extreme: DataFrame, cities: DataFrame, prices: DataFrame,
     return named_prices(extreme, cities, prices, products)
 
 
-def _at_end(pooled: DataFrame, end: str, cities: DataFrame) -> DataFrame:
-    return (rows_at_extreme(pooled, "city", "price", end, groups_bound=cities)
-            .select("city", "product_id", "product", "price"))
+def _extreme_cells(names: DataFrame | None, cities: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
+    """The named price cells at the lowest or highest price of their city name."""
+    readable = cells.where((F.col("n") > 0) & F.col("rs_city_id").isNotNull() & F.col("product_id").isNotNull())
+    return at_either_end(_named(names, cities, readable, products), "city")
 
 
 def city_cheapest_products(prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Per named city, the catalogue products at its lowest price, ties kept."""
-    return _at_end(named_prices(None, cities, prices, products), "min", cities)
+    cells = _extreme_cells(None, cities, price_cells(prices), products)
+    return repeated(cells, "low_rows").select("city", "product_id", "product", F.col("lo").alias("price"))
 
 
 def city_dearest_products(prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Per named city, the catalogue products at its highest price, ties kept."""
-    return _at_end(named_prices(None, cities, prices, products), "max", cities)
+    cells = _extreme_cells(None, cities, price_cells(prices), products)
+    return repeated(cells, "high_rows").select("city", "product_id", "product", F.col("hi").alias("price"))
+
 
+def _paired(cells: DataFrame) -> DataFrame:
+    return pair_extremes(cells, "city", ["product"]).select(
+        F.col("city").alias("city_name"),
+        F.col("low_product").alias("cheapest_product_name"),
+        F.col("high_product").alias("most_expensive_product_name"),
+        (F.col("high_value") - F.col("low_value")).alias("price_difference"))
 
-def price_extreme_pairs(pooled: DataFrame, cities: DataFrame) -> DataFrame:
+
+def price_extreme_pairs(pooled: DataFrame) -> DataFrame:
     """Every cheapest row paired with every dearest row of the same city name.
 
-    Both bounds of a city come from one aggregate, and the rows at either
-    bound from one broadcast join; only those extreme rows are shuffled by
-    city for the pairing.
+    ``pooled`` holds price rows with city, product_id, product and price.
     """
-    marked = (rows_at_extremes(pooled, "city", "price", groups_bound=cities)
-              .select("city", "product", "price", "is_low", "is_high"))
-    pairs = pair_extremes(marked.where("is_low").select("city", "product", "price"),
-                          marked.where("is_high").select("city", "product", "price"), "city")
-    return pairs.select(F.col("city").alias("city_name"),
-                        F.col("low_product").alias("cheapest_product_name"),
-                        F.col("high_product").alias("most_expensive_product_name"),
-                        (F.col("high_price") - F.col("low_price")).alias("price_difference"))
+    return _paired(at_either_end(value_ends(pooled, ["city", "product_id", "product"], "price"), "city"))
+
+
+def extremes_from_cells(demographics: DataFrame, cities: DataFrame, cells: DataFrame, products: DataFrame) -> DataFrame:
+    """Third report from the price cells that the other reports use as well."""
+    return _paired(_extreme_cells(extreme_cities(demographics).select("city"), cities, cells, products))
 
 
 def city_price_extremes(demographics: DataFrame, cities: DataFrame, prices: DataFrame,
                         products: DataFrame) -> DataFrame:
     """Third report: product price extremes of the demographically extreme cities."""
-    extreme = extreme_cities(demographics).select("city")
-    return price_extreme_pairs(named_prices(extreme, cities, prices, products), cities)
+    return extremes_from_cells(demographics, cities, price_cells(prices), products)
 
 
 def city_price_extremes_all(prices: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Product price extremes of every named city."""
-    return price_extreme_pairs(named_prices(None, cities, prices, products), cities)
+    return _paired(_extreme_cells(None, cities, price_cells(prices), products))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricepulse.functions import (exact_mean_two_places, parse_price,
                                   parse_price_decimal, two_places)
-from pricepulse.operators import bounded_broadcast
+from pricepulse.operators import bounded_broadcast, value_ends
 
 
 def load_prices(prices: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -86,6 +86,22 @@ def watched_cells(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
                  F.count("price").alias("n")))
 
 
+def price_cells(prices: DataFrame) -> DataFrame:
+    """All prices collapsed to one row per (product_id, rs_city_id), which every report can be made from.
+
+    Has the columns of :func:`watched_cells`, and lo_rows and hi_rows: how many
+    rows have the lowest and the highest price.  There are at most as many cells as
+    cities times products, however many prices.
+    """
+    parsed = prices.select("product_id", "rs_city_id", parse_price("price").alias("price"))
+    return value_ends(parsed, ["product_id", "rs_city_id"], "price")
+
+
+def watched_only(cells: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The cells of watched products, as :func:`watched_cells` gives them."""
+    return cells.join(watchlist_keys(watchlist), "product_id", "left_semi")
+
+
 def price_stats_from_cells(cells: DataFrame) -> DataFrame:
     """The first report from :func:`watched_cells`."""
     return (cells.groupBy("product_id")

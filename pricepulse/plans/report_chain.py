@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pricepulse import AS_OF_DAY
 from pricepulse.plans import demography, extremes, prices
 from pricepulse.schemas import INPUTS, REPORTS
+from pricepulse.session import stored
 from pricepulse.sources import read_delimited, read_report, reusable_version, write_report
 
 REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
@@ -66,16 +67,15 @@ def text_inputs(spark: SparkSession, paths: dict[str, str], **options: str) -> R
                            for name, sep in TEXT_SEPARATORS.items()})
 
 
-def _build(name: str, inputs: ReportInputs, earlier: dict[str, DataFrame], as_of_day: int) -> DataFrame:
+def _build(name: str, inputs: ReportInputs, cells: DataFrame, earlier: dict[str, DataFrame],
+           as_of_day: int) -> DataFrame:
+    if name == "city_price_extremes":
+        return extremes.extremes_from_cells(earlier["city_demographics"], inputs.cities, cells, inputs.products)
+    watched = prices.watched_only(cells, inputs.watchlist)
     if name == "price_stats":
-        return prices.price_stats(inputs.prices, inputs.watchlist)
-    if name == "city_demographics":
-        cells = prices.watched_cells(inputs.prices, inputs.watchlist)
-        qualifying = prices.qualifying_city_ids(cells, earlier["price_stats"], inputs.watchlist)
-        return demography.city_demographics(qualifying, inputs.cities, inputs.city_bridge,
-                                            inputs.users, as_of_day)
-    return extremes.city_price_extremes(earlier["city_demographics"], inputs.cities,
-                                        inputs.prices, inputs.products)
+        return prices.price_stats_from_cells(watched)
+    qualifying = prices.qualifying_city_ids(watched, earlier["price_stats"], inputs.watchlist)
+    return demography.city_demographics(qualifying, inputs.cities, inputs.city_bridge, inputs.users, as_of_day)
 
 
 def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse: bool = False,
@@ -84,13 +84,14 @@ def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse:
 
     Returns one row per report: ``report``, ``action`` ('reused' or
     'recomputed') and ``row_count`` of the report now at its target.
-    With ``reuse`` false every report is recomputed and replaced.
+    With ``reuse`` false every report is recomputed and replaced.  The price
+    table is read once: all reports are made from the same stored cells.
     """
     out_dir = out_dir.rstrip("/")
     earlier: dict[str, DataFrame] = {}
     actions: dict[str, str] = {}
     still_reusing = reuse
-    previous = None
+    previous = cells = None
     for name in REPORT_ORDER:
         path = f"{out_dir}/{name}"
         version = reusable_version(spark, path, previous) if still_reusing else None
@@ -98,7 +99,9 @@ def run_reports(spark: SparkSession, inputs: ReportInputs, out_dir: str, reuse:
             actions[name] = "reused"
         else:
             still_reusing = False
-            version = write_report(_build(name, inputs, earlier, as_of_day), path, order_by=write_order(name),
+            if cells is None:
+                cells = stored(prices.price_cells(inputs.prices), "price-cells")
+            version = write_report(_build(name, inputs, cells, earlier, as_of_day), path, order_by=write_order(name),
                                    built_from=previous)
             actions[name] = "recomputed"
         earlier[name] = read_report(spark, path, REPORTS[name], version=version)

@@ -45,16 +45,15 @@ def test_half_cent_mean_float_and_decimal(spark):
 def test_float_gap_is_not_rounded(spark):
     pooled = frame(spark, [("A", 1, 1, "x", 100.1), ("A", 1, 2, "y", 99.9)],
                    "city string, city_id int, product_id int, product string, price float")
-    cities = frame(spark, [("A", 1)], CITIES)
-    rows = extremes.price_extreme_pairs(pooled, cities).collect()
+    rows = extremes.price_extreme_pairs(pooled).collect()
     assert len(rows) == 1
     assert rows[0]["price_difference"] == pytest.approx(0.19999695, abs=1e-8)
 
 
 def test_price_text_parsing(spark):
-    texts = [" 96,00 ", "1 234,5", "1.234,5", "n/a", "-", "", None, "0", "12,5", "57"]
+    texts = [" 96,00 ", "1 234,5", "1.234,5", "n/a", "-", "", None, "0", "12,5", "57", "9" * 50, "-" + "9" * 50, "1e3"]
     got = [r[0] for r in frame(spark, [(t,) for t in texts], "t string").select(parse_price("t")).collect()]
-    assert got == [96.0, None, None, None, None, None, None, 0.0, 12.5, 57.0]
+    assert got == [96.0, None, None, None, None, None, None, 0.0, 12.5, 57.0, None, None, None]
 
 
 def test_bad_integer_ids_become_null_and_ragged_lines_are_padded(spark, tmp_path):
