@@ -28,7 +28,7 @@ from pricepulse import AS_OF_DAY
 from pricepulse.plans import demography, extremes, prices
 from pricepulse.schemas import INPUTS, REPORTS
 from pricepulse.session import stored
-from pricepulse.sources import read_delimited, read_report, reusable_version, write_report
+from pricepulse.sources import read_delimited, read_quoted, read_report, reusable_version, write_report
 
 REPORT_ORDER = ("price_stats", "city_demographics", "city_price_extremes")
 
@@ -57,13 +57,15 @@ TEXT_SEPARATORS = {"prices": ";", "watchlist": ",", "cities": ";", "city_bridge"
 """What divides the fields in each input's raw text files."""
 
 
-def text_inputs(spark: SparkSession, paths: dict[str, str], **options: str) -> ReportInputs:
+def text_inputs(spark: SparkSession, paths: dict[str, str], quoted: bool = False, **options: str) -> ReportInputs:
     """The report inputs from headerless text files; ``paths`` names a file, folder or glob for each table.
 
-    CSV reader ``options`` pass through.  With ``multiLine`` quoted texts may
-    hold line breaks, but each file is then read by one task.
+    CSV reader ``options`` pass through.  With ``quoted``, texts in double
+    quotes may hold separators and line breaks; large files are still read by
+    several tasks (see :func:`pricepulse.sources.read_quoted`).
     """
-    return ReportInputs(**{name: read_delimited(spark, paths[name], INPUTS[name], sep, **options)
+    read = read_quoted if quoted else read_delimited
+    return ReportInputs(**{name: read(spark, paths[name], INPUTS[name], sep, **options)
                            for name, sep in TEXT_SEPARATORS.items()})
 
 
