@@ -8,12 +8,11 @@ that were written and the earlier report is never recomputed inside a
 later plan.
 
 Each report target keeps immutable versions (see
-:mod:`pricepulse.sources.reports`); a version counts as finished only with
-its ``_SUCCESS`` marker, which Spark writes after all rows are committed,
-and a new finished version replaces the older ones for every reader.  On
-restart a report is reused only if its newest version finished and was
-made from the version of the report before it that is reused as well;
-everything from the first other report on is recomputed.
+:mod:`pricepulse.sources.versions`); one becomes current only when all its
+rows are written, and replaces the older ones for every reader.  On restart a
+report is reused only if it was made from the version of the report before it
+that is reused as well; everything from the first other report on is
+recomputed.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pricepulse.functions import age_days, parse_price, share, two_places
 from pricepulse.operators import bounded_broadcast
 from pricepulse.plans import demography, prices, quotes, shop
 from pricepulse.schemas import INPUTS
-from pricepulse.sources.reports import newest_complete
+from pricepulse.sources import latest_version, publish_version
 
 
 NO_STATE_YET = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_NO_PARTITION_DISCOVERED_IN_STATE_STORE")
@@ -50,17 +50,19 @@ def _publish_by_batch(out_dir: str):
 
     Folders are named ``batch-<id>-<attempt>``; a replayed batch writes a
     second folder with the same content instead of touching the first, so
-    readers take the newest complete folder (snapshots) or fold repeats
+    readers take the folder published last (snapshots) or fold repeats
     away (change logs).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        folder = f"{out_dir}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(folder)
+        publish_version(batch.sparkSession, folder)
     return write
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most recent complete snapshot published by a snapshot-writing stream."""
-    newest = newest_complete(spark, f"{out_dir}/batch-*")
+    newest = latest_version(spark, out_dir)
     if newest is None:
         raise FileNotFoundError(f"no complete snapshot in {out_dir}")
     return spark.read.parquet(newest)

@@ -129,16 +129,15 @@ def test_resume_reuses_finished_reports_and_recomputes_after_a_partial_one(spark
     report_chain.run_reports(spark, inputs, out).collect()
     again = {r["report"]: r["action"] for r in report_chain.run_reports(spark, inputs, out, reuse=True).collect()}
     assert set(again.values()) == {"reused"}
-    # A stop in the middle of the second report leaves its version without a marker.
-    os.remove(os.path.join(latest_version(spark, os.path.join(out, "city_demographics")).removeprefix("file:"),
-                           "_SUCCESS"))
+    # A stop in the middle of the second report leaves its version unpublished.
+    os.remove(os.path.join(out, "city_demographics", "_current", "1"))
     resumed = {r["report"]: (r["action"], r["row_count"])
                for r in report_chain.run_reports(spark, inputs, out, reuse=True).collect()}
     assert resumed == {"price_stats": ("reused", 3), "city_demographics": ("recomputed", 4),
                        "city_price_extremes": ("recomputed", 5)}
     assert report_file_lines(spark, os.path.join(out, "city_demographics"))[1] == "Cedar;4;32;1;2;0.25;0.50"
     # Every write is a new version; nothing earlier was removed.
-    assert len(os.listdir(os.path.join(out, "city_demographics"))) == 2
+    assert len([name for name in os.listdir(os.path.join(out, "city_demographics")) if name.startswith("run-")]) == 2
 
 
 def test_salted_join_gives_the_plain_join(spark):
@@ -157,7 +156,6 @@ def test_salted_join_gives_the_plain_join(spark):
 
 def test_resume_after_a_stopped_second_run(spark, tmp_path):
     """Reports left unfinished by the second run are made anew from its data, not taken from the first run."""
-    import glob
     import os
     from pricepulse.plans.report_chain import ReportInputs, run_reports
     from pricepulse.schemas import CITY_DEMOGRAPHICS, INPUTS
@@ -173,7 +171,7 @@ def test_resume_after_a_stopped_second_run(spark, tmp_path):
     run_reports(spark, inputs(3), str(tmp_path))
     run_reports(spark, inputs(5), str(tmp_path))
     for name in ("city_demographics", "city_price_extremes"):
-        os.rename(sorted(glob.glob(f"{tmp_path}/{name}/run-*"))[-1] + "/_SUCCESS", f"{tmp_path}/{name}-marker")
+        os.remove(f"{tmp_path}/{name}/_current/2")
     summary = run_reports(spark, inputs(5), str(tmp_path), reuse=True).collect()
     assert [r["action"] for r in summary] == ["reused", "recomputed", "recomputed"]
     report = read_report(spark, f"{tmp_path}/city_demographics", CITY_DEMOGRAPHICS)
