@@ -335,7 +335,7 @@ def shop_join_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shop_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict key join written as one tab file.
 
-    Raises :class:`~pricepulse.plans.shop.BadLinesError` (writing nothing)
+    Raises :class:`~pricepulse.sources.MalformedLineError` (writing no result)
     when either file holds a malformed line, header lines included.
     """
     t = _tables(spark, tables_dir)

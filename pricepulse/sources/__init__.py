@@ -1,6 +1,6 @@
 """Readers and writers: input tables, delimited text, reports and line files."""
 
-from pricepulse.sources.delimited import (MalformedLineError, apply_schema, read_delimited,
+from pricepulse.sources.delimited import (MalformedLineError, apply_schema, checked_lines, read_delimited,
                                           read_key_values, read_lines)
 from pricepulse.sources.quoted import UnpairedQuotesError, quoted_records, read_quoted
 from pricepulse.sources.reports import (is_complete, new_version_path, reusable_version, read_report, write_lines,
@@ -9,6 +9,6 @@ from pricepulse.sources.tables import Tables, read_table
 from pricepulse.sources.versions import latest_version, publish_version
 
 __all__ = [
-    "MalformedLineError", "Tables", "UnpairedQuotesError", "apply_schema", "read_key_values", "is_complete", "latest_version", "new_version_path", "publish_version", "reusable_version",
+    "MalformedLineError", "Tables", "UnpairedQuotesError", "apply_schema", "checked_lines", "read_key_values", "is_complete", "latest_version", "new_version_path", "publish_version", "reusable_version",
     "quoted_records", "read_delimited", "read_lines", "read_quoted", "read_report", "read_table", "write_lines", "write_report",
 ]

@@ -9,7 +9,7 @@ import pytest
 
 from pricepulse.plans import demography, extremes, prices, report_chain, shop
 from pricepulse.schemas import CITY_DEMOGRAPHICS, PRICE_STATS
-from pricepulse.sources import is_complete, latest_version, read_report
+from pricepulse.sources import MalformedLineError, is_complete, latest_version, read_report
 from tests import fixture
 
 
@@ -88,7 +88,7 @@ def test_strict_shop_join_rejects_a_header_and_writes_nothing(spark, tmp_path):
     price_lines, product_lines = fixture.shop_inputs(spark)
     with_header = spark.createDataFrame([("product_id;price",)], "line string").unionByName(price_lines)
     out = str(tmp_path / "shop")
-    with pytest.raises(shop.BadLinesError):
+    with pytest.raises(MalformedLineError):
         shop.run_shop_join(spark, with_header, product_lines, out, strict=True)
     assert not os.path.exists(out)
     lenient = shop.run_shop_join(spark, with_header, product_lines, out, strict=False)

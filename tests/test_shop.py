@@ -8,6 +8,7 @@ import pytest
 
 from pricepulse import jobs
 from pricepulse.plans import shop
+from pricepulse.sources import MalformedLineError
 from tests.conftest import data_dir
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -91,3 +92,21 @@ def test_preview_of_keys_with_many_lines(spark):
     assert len(set(rows)) == 10
     joined = {tuple(r) for r in shop.shop_join_lenient(price_lines, product_lines).collect()}
     assert set(rows) <= joined
+
+
+def test_the_strict_join_reads_each_line_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # Lines made up for this test; the bad one comes last.
+    lines = spark.createDataFrame([(f"{i % 5};{i}",) for i in range(100)], "line string").mapInArrow(counted, "line string")
+    names = spark.createDataFrame([(f"{i}\tname {i}",) for i in range(5)], "line string")
+    assert shop.shop_join(lines, names).count() == 100
+    assert reads.value == 100
+    bad = names.unionByName(spark.createDataFrame([("five\tname",)], "line string"))
+    with pytest.raises(MalformedLineError, match="product line .bad_key., one of 1: 'five"):
+        shop.shop_join(lines, bad)
