@@ -8,15 +8,12 @@
 
 Scale notes.  All models start from per-(city, product) cell aggregates,
 so their size is bounded by the catalogues, not by the number of price
-rows.  The least-squares fit is solved per connected component of the
-city/product graph inside ``applyInPandas``: each task holds the cells of
-one component (at most cities x products of the catalogues).
+rows.  The least-squares fit iterates over the stored cells with joins and
+grouped sums, so no task holds a whole component.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -24,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions import parse_price
-from pricepulse.operators import connected_components, skew_join, trim_cells, trimmed_summary
+from pricepulse.operators import connected_components, skew_join, trim_cells, trimmed_summary, two_way_effects
 from pricepulse.plans.prices import watched_prices
-from pricepulse.session import checkpoint_root
+from pricepulse.session import checkpoint_root, stored
 
 
 def location_city_components(city_bridge: DataFrame) -> DataFrame:
@@ -56,53 +53,25 @@ def price_cells(prices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("price").cast("double"))).alias("s"))
 
 
-EFFECTS_SCHEMA = "label int, side string, id int, rows long, effect double"
-
-
-def solve_component(cells: pd.DataFrame) -> pd.DataFrame:
-    """Exact least-squares effects of one component, shifted so that city effects average zero.
+def price_effects(prices: DataFrame) -> DataFrame:
+    """Fitted effects of every city and product: ``label, side, id, rows, effect``.
 
-    The side with more ids is eliminated from the normal equations.  What is
-    left only links ids of the other side by positive weights, so its diagonal
-    is their sum: nothing cancels, also when some cells hold a billion times
-    more rows than others.
+    City effects average zero in each component (``label``) of the graph of
+    cities and products.
     """
-    cities, ci = np.unique(cells["rs_city_id"].to_numpy(), return_inverse=True)
-    products, pi = np.unique(cells["product_id"].to_numpy(), return_inverse=True)
-    n = cells["n"].to_numpy(dtype=float)
-    mean = cells["s"].to_numpy(dtype=float) / n
-    swapped = len(products) > len(cities)
-    (gone, g), (kept, k) = ((products, pi), (cities, ci)) if swapped else ((cities, ci), (products, pi))
-    rows_gone = np.bincount(g, n)
-    mean_gone = np.bincount(g, n * mean) / rows_gone
-    links = np.zeros((len(kept), len(kept)))
-    order = np.argsort(g, kind="stable")
-    for own in np.split(order, np.cumsum(np.bincount(g))[:-1]):
-        links[np.ix_(k[own], k[own])] += np.outer(n[own], n[own]) / rows_gone[g[own[0]]]
-    np.fill_diagonal(links, 0)
-    system = np.diag(links.sum(axis=1)) - links
-    effect = np.zeros(len(kept))
-    if len(kept) > 1:
-        effect[1:] = np.linalg.solve(system[1:, 1:], np.bincount(k, n * (mean - mean_gone[g]))[1:])
-    other = np.bincount(g, n * (mean - effect[k])) / rows_gone
-    a, b = (effect, other) if swapped else (other, effect)
-    shift = a.mean()
-    label = int(cells["label"].iloc[0])
-    return pd.concat([
-        pd.DataFrame({"label": label, "side": "city", "id": cities.astype("int32"),
-                      "rows": np.bincount(ci, n).astype("int64"), "effect": a - shift}),
-        pd.DataFrame({"label": label, "side": "product", "id": products.astype("int32"),
-                      "rows": np.bincount(pi, n).astype("int64"), "effect": b + shift}),
-    ], ignore_index=True)
-
-
-def price_effects(prices: DataFrame) -> DataFrame:
-    """Fitted effects of every city and product: ``label, side, id, rows, effect``."""
-    cells = price_cells(prices).checkpoint()
-    _, city_labels = connected_components(cells, "product_id", "rs_city_id")
-    labelled = cells.join(city_labels, "rs_city_id").select(
-        F.col("label").cast("int").alias("label"), "rs_city_id", "product_id", "n", "s")
-    return labelled.groupBy("label").applyInPandas(solve_component, EFFECTS_SCHEMA)
+    cells = stored(price_cells(prices), "price-model")
+    product_labels, city_labels = connected_components(cells, "product_id", "rs_city_id")
+    cities, products = two_way_effects(cells, "rs_city_id", "product_id")
+    labelled = stored(cities.join(city_labels.withColumnRenamed("rs_city_id", "id"), "id"), "price-model")
+    shift = labelled.groupBy("label").agg(F.avg("effect").alias("shift"))
+
+    def shifted(side: DataFrame, name: str, sign: int) -> DataFrame:
+        return side.join(shift, "label").select(
+            F.col("label").cast("int").alias("label"), F.lit(name).alias("side"), "id",
+            F.col("observations").alias("rows"), (F.col("effect") + sign * F.col("shift")).alias("effect"))
+
+    return shifted(labelled, "city", -1).unionByName(
+        shifted(products.join(product_labels.withColumnRenamed("product_id", "id"), "id"), "product", 1))
 
 
 def price_level_model(prices: DataFrame) -> DataFrame:

@@ -215,18 +215,20 @@ def test_watched_city_matrix_matches_brute_force(spark, folder):
             assert got[product]["city_means"][city] == pytest.approx(mean, rel=1e-9)
 
 
-def test_effects_with_one_dominant_city():
+def test_effects_with_one_dominant_city(spark):
     import numpy as np
     import pandas as pd
     from fractions import Fraction
-    from pricepulse.plans.models import solve_component
+    from pricepulse.operators import two_way_effects
     random = np.random.default_rng(2)
     cells = [(c, p, 10**9 if c == 0 else int(random.integers(1, 5)), float(random.normal()))
              for c in range(4) for p in range(5) if (c + p) % 4 or c == 0]
     frame = pd.DataFrame([(1, c, p, n, n * m) for c, p, n, m in cells], columns=["label", "rs_city_id", "product_id", "n", "s"])
     for data in (frame, frame.rename(columns={"rs_city_id": "product_id", "product_id": "rs_city_id"})):
-        got = solve_component(data)
-        effect = {(r.side, r.id): r.effect for r in got.itertuples()}
+        sides = two_way_effects(spark.createDataFrame(data), "rs_city_id", "product_id")
+        effect = {(name, r["id"]): r["effect"] for name, side in zip(("city", "product"), sides) for r in side.collect()}
+        shift = sum(value for (name, _), value in effect.items() if name == "city") / sum(name == "city" for name, _ in effect)
+        effect = {(name, i): value + (-shift if name == "city" else shift) for (name, i), value in effect.items()}
         unknowns = sorted(effect)
         # Exact normal equations in fractions, with the mean city effect set to zero.
         rows = []
@@ -249,3 +251,12 @@ def test_effects_with_one_dominant_city():
                     rows[j] = {k: rows[j][k] - share * rows[i][k] for k in rows[j]}
         for i, u in enumerate(unknowns):
             assert abs(float(rows[i]["="] / rows[i][u]) - effect[u]) < 1e-9
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark):
+    from pricepulse.operators import NotConvergedError, two_way_effects
+    # A chain, made up for the test: each product is sold in two neighbouring cities only.
+    cells = spark.createDataFrame([(c, p, 1, float(c * p % 7)) for p in range(12) for c in (p, p + 1)],
+                                  "city int, product int, n long, s double")
+    with pytest.raises(NotConvergedError, match="after 3 steps"):
+        two_way_effects(cells, "city", "product", most_steps=3)
