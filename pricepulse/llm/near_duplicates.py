@@ -92,6 +92,21 @@ def registers(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     return winner.reshape(rows, size)
 
 
+def register_bits(found: np.ndarray) -> np.ndarray:
+    """One bit of each register's winning shingle.
+
+    The bit also depends on the register, so that a shingle that wins several
+    registers of a short text gives independent bits.
+    """
+    return (mixed(found + mixed(np.arange(1, found.shape[1] + 1))) & np.uint64(1)).astype(np.uint8)
+
+
+def most_differing(size: int, similarity: float) -> float:
+    """How many of ``size`` register bits two texts of that similarity differ in at most, but for 3 pairs in a million."""
+    share = (1 - similarity) / 2
+    return size * share + SLACK * (size * share * (1 - share)) ** 0.5
+
+
 def _distinct(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
     """Marks the first of equal neighbours within a row."""
     fresh = np.ones(len(hashes), dtype=bool)
@@ -114,7 +129,7 @@ def parities(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
-    """Per document: content (a digest of its shingles), keys of its bands, the lowest bit of every register, and parities.
+    """Per document: content (a digest of its shingles), keys of its bands, a bit of every register, and parities.
 
     The bits are those of the registers with equal weights.  Where repeated
     shingles change a band's key, the document has both keys.  Texts without
@@ -148,7 +163,7 @@ def _signed(documents: DataFrame, bands: int, band_rows: int) -> DataFrame:
             repeats = np.diff(own) > distinct
             heavier = registers(hashes[repeats[row]], np.concatenate([[0], np.cumsum(np.diff(own)[repeats])]), bands * band_rows)
             bits = np.zeros((len(some), -(-found.shape[1] // 64) * 64), dtype=np.uint8)
-            bits[:, :found.shape[1]] = found & np.uint64(1)
+            bits[:, :found.shape[1]] = register_bits(found)
             bits = np.packbits(np.hstack([bits, odd]), axis=1).view(np.int64)
             keys = np.tile(band_keys(found), 2)
             keys[repeats, bands:] = band_keys(heavier)
@@ -210,7 +225,10 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     others over all its buckets, which in a group of edited copies is the text
     they were made from.  Only where a bucket then still holds texts of
     different classes are these compared with one another, so a group of many
-    copies costs about as many comparisons as it has members and no link is lost.
+    copies costs about as many comparisons as it has members.  These pairs are ruled
+    out by their register bits first, which loses 3 links in a million.
+
+    Rows that share an id have one class, the smallest of their texts' classes.
     """
     signed = settled(_signed(documents, bands, band_rows), "signatures")
     texts = settled(signed.groupBy("content", "content2").agg(F.min("doc_id").alias("text_id")), "texts")
@@ -241,9 +259,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     def differing(first: int, last: int) -> Column:
         return sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(first, last))
 
-    # Of two texts' register bits, half of (1 - similarity) differ on average.
-    size, share = bands * band_rows, (1 - similarity) / 2
-    most = size * share + SLACK * (size * share * (1 - share)) ** 0.5
+    most = most_differing(bands * band_rows, similarity)
     # Shingles that only one of two similar texts has, at most; the millionth covers rounding.
     apart = (F.col("shingles") + F.col("other_shingles")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     pairs = _ordered(open_.join(others, (open_["key"] == others["key"]) & (F.col("label") < F.col("other_label"))
@@ -253,13 +269,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY,
     labels = component_labels(linked.unionByName(more))
 
     classes = (copies.join(labels.withColumnRenamed("doc_id", "text_id"), "text_id", "left")
-               .select("doc_id", F.coalesce("label", "text_id").alias("class_id")))
+               .groupBy("doc_id").agg(F.min(F.coalesce("label", "text_id")).alias("class_id")))
     return (documents.select("doc_id").join(classes.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
 
 
 def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """The rows of ``documents`` that name their class: one of each group of near copies stays."""
+    """The rows of ``documents`` that name their class: one of each group of near copies stays.
+
+    Of rows with the same id and text one stays; different texts that share an id
+    all stay or all go.  Rows without an id stay.
+    """
     copies = near_duplicate_classes(documents, **options).where("doc_id <> class_id").select("doc_id").distinct()
-    return documents.join(bounded_broadcast(settled(copies, "copies")), "doc_id", "left_anti").select(
+    kept = documents.join(bounded_broadcast(settled(copies, "copies")), "doc_id", "left_anti").select(
         *[f"`{c}`" for c in documents.columns])
+    repeated = settled(documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = bounded_broadcast(repeated)
+    return kept.join(repeated, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns]).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").select(*[f"`{c}`" for c in documents.columns])
+        .dropDuplicates(["doc_id", "text"]))

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 from pricepulse.llm.components import component_labels
-from pricepulse.llm.near_duplicates import (near_duplicate_classes, parities, registers, shingles,
-                                              without_near_duplicates)
+from pricepulse.llm.near_duplicates import (BAND_ROWS, BANDS, SIMILARITY, most_differing, near_duplicate_classes, parities,
+                                            register_bits, registers, shingles, without_near_duplicates)
 from pricepulse.llm.text_arrays import text_rows
 
 
@@ -98,3 +98,26 @@ def test_components_of_paths_and_stars(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_register_bits_keep_similar_short_texts():
+    random_ = np.random.default_rng(8)
+    size = BANDS * BAND_ROWS
+    for count in range(4, 11):  # each pair shares all shingles but one
+        sets = np.sort(random_.integers(0, 2**63, (400, count + 1)).astype(np.uint64), axis=1)
+        whole = registers(sets.ravel(), np.arange(401) * (count + 1), size)
+        less = registers(sets[:, 1:].ravel(), np.arange(401) * count, size)
+        differing = (register_bits(whole) != register_bits(less)).sum(axis=1)
+        assert (differing <= most_differing(size, SIMILARITY)).all()
+
+
+def test_repeated_rows_and_ids(spark):
+    same, other = " ".join(prose(1, 50)), " ".join(prose(2, 50))
+    rows = [(1, same), (1, same), (2, same), (3, other), (3, other), (4, None), (4, None), (None, same), (5, other + " x")]
+    rows += [(6, "one text"), (6, "another text")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = near_duplicate_classes(df).collect()
+    assert len(classes) == len(rows)
+    assert {tuple(r) for r in classes} == {(1, 1), (2, 1), (3, 3), (5, 3), (4, 4), (6, 6), (None, None)}
+    kept = sorted((tuple(r) for r in without_near_duplicates(df).collect()), key=str)
+    assert kept == sorted([(1, same), (3, other), (4, None), (None, same), (6, "one text"), (6, "another text")], key=str)
