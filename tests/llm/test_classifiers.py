@@ -7,10 +7,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from pricepulse.llm.language import LanguageNetwork, _gradients, document_languages, learn_languages
 from pricepulse.llm.quality import good_documents, quality_scores
 from pricepulse.llm.text_arrays import text_rows
+from pricepulse.llm.training import examples, held_out
 
 SYLLABLES = {"xa": "ka to mi ru se no ha".split(), "xb": "sch ung ver lich keit ein".split(), "xc": "éau oux ier lle çon tre".split()}
 
@@ -90,3 +92,22 @@ def test_scores_do_not_depend_on_the_batch():
     together = network.score(*text_rows(pa.array(texts)))
     alone = np.concatenate([network.score(*text_rows(pa.array([text]))) for text in texts])
     assert np.allclose(together, alone, atol=1e-5)
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    rows = [(i, (prose(i, "xa", 6000) + " ") if i % 2 else prose(i, "xb", 6000).replace(" ", " $$## ")) for i in range(60)]
+    assert min(len(text) for _, text in rows) > 20_000
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    scores = {r["doc_id"]: r["score"] for r in quality_scores(documents, labels).collect()}
+    assert all((score > 0.5) == (i % 2 == 1) for i, score in scores.items())
+
+
+def test_a_dominant_label_is_cut_to_the_same_first_rows(spark):
+    documents = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = documents.selectExpr("doc_id", "if(doc_id % 1000 = 0, 'rare', 'common') as label")
+    texts, truth, names = examples(documents, labels, 100)
+    wanted = (labels.where(~held_out()).withColumn("h", F.xxhash64("doc_id")).orderBy("h").toPandas()
+              .groupby("label").head(100))
+    assert sorted(texts) == sorted("text " + wanted["doc_id"].astype(str))
+    assert names == ["common", "rare"] and (truth == 0).sum() == 100
