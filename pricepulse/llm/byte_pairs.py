@@ -18,6 +18,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
@@ -207,9 +208,15 @@ class BytePairCodec:
         self.whole = PerfectHash(range_hashes(data, np.concatenate([[0], ends[:-1]]), ends))
         self._ranks: dict[bytes, int] = {}
         self._merged: dict[bytes, bytes] = {}
+        self._array: pa.Array | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_ranks": {}, "_merged": {}}
+        return self.__dict__ | {"_ranks": {}, "_merged": {}, "_array": None}
+
+    def _tokens(self) -> pa.Array:
+        if self._array is None:
+            self._array = pa.array(self.tokens, pa.large_binary())
+        return self._array
 
     def _merge(self, piece: bytes) -> bytes:
         """Ids of a pre-token as 32-bit integers on end."""
@@ -233,25 +240,26 @@ class BytePairCodec:
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         first = np.searchsorted(at, rows)
         pre = pre_token_starts(points, first)
-        begins = at[pre]
-        ends = np.append(begins[1:], len(data))
-        keys = range_hashes(data, begins, ends)
-        ids = self.whole.find(keys)
-
-        missed = np.flatnonzero(ids < 0)
-        distinct, sample, which = np.unique(keys[missed], return_index=True, return_inverse=True)
-        text = data.tobytes()
-        merged = [self._merge(text[begins[missed[i]]:ends[missed[i]]]) for i in sample]
-        sizes = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
-        flat = np.frombuffer(b"".join(merged), np.int32)
-
-        counts = np.ones(len(pre), dtype=np.int64)
-        counts[missed] = sizes[which]
-        offsets = np.concatenate([[0], np.cumsum(counts)])
-        out = np.empty(offsets[-1], dtype=np.int32)
-        found = ids >= 0
-        out[offsets[:-1][found]] = ids[found]
-        out[ragged(offsets[missed], counts[missed])] = flat[ragged((np.cumsum(sizes) - sizes)[which], counts[missed])]
+        words = pa.Array.from_buffers(
+            pa.large_binary(), len(pre), [None, pa.py_buffer(np.append(at[pre], len(data)).astype(np.int64)), pa.py_buffer(data)]
+        ).dictionary_encode()
+        distinct, which = words.dictionary, words.indices.to_numpy()
+        edges, raw = distinct.buffers()[1:]
+        edges = np.frombuffer(edges, np.int64)[:len(distinct) + 1]
+        ids = self.whole.find(range_hashes(np.frombuffer(raw, np.uint8)[:edges[-1]], edges[:-1], edges[1:]))
+        # Equal hashes prove nothing: a token counts only if its bytes are the same.
+        same = pc.equal(self._tokens().take(pa.array(np.maximum(ids, 0))), distinct).to_numpy(zero_copy_only=False)
+        missed = np.flatnonzero((ids < 0) | ~same)
+
+        merged = [self._merge(distinct[int(i)].as_py()) for i in missed]
+        counts = np.ones(len(distinct), dtype=np.int64)
+        counts[missed] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
+        starts = np.cumsum(counts) - counts
+        flat = np.empty(int(counts.sum()), dtype=np.int32)
+        flat[starts] = ids
+        flat[ragged(starts[missed], counts[missed])] = np.frombuffer(b"".join(merged), np.int32)
+        out = flat[ragged(starts[which], counts[which])]
+        offsets = np.concatenate([[0], np.cumsum(counts[which])])
         by_row = offsets[np.searchsorted(pre, first)]
         return pa.ListArray.from_arrays(pa.array(by_row.astype(np.int32)), pa.array(out))
 

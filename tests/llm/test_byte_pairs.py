@@ -77,3 +77,10 @@ def test_digests(spark, tokens, library):
         assert row["n_tokens"] == len(ids)
         assert row["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row["decoded_sha256"] == hashlib.sha256((texts[row["doc_id"]] or "").encode()).hexdigest()
+
+
+def test_words_with_equal_polynomial_hashes_stay_apart(codec, library):
+    # The two words collide under every polynomial hash modulo a power of two.
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    text = "".join("ab"[b] for b in bits) + "\n" + "".join("ba"[b] for b in bits)
+    assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
