@@ -251,7 +251,8 @@ class BytePairCodec:
         same = pc.equal(self._tokens().take(pa.array(np.maximum(ids, 0))), distinct).to_numpy(zero_copy_only=False)
         missed = np.flatnonzero((ids < 0) | ~same)
 
-        merged = [self._merge(distinct[int(i)].as_py()) for i in missed]
+        text = raw.to_pybytes()
+        merged = [self._merge(text[a:b]) for a, b in zip(edges[missed].tolist(), edges[missed + 1].tolist())]
         counts = np.ones(len(distinct), dtype=np.int64)
         counts[missed] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
         starts = np.cumsum(counts) - counts
