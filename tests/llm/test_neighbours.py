@@ -51,3 +51,22 @@ def test_fewer_candidates_than_asked_for(spark):
     rows = nearest_vectors(df, df.where("vec_id = 0")).collect()
     assert [(r["rank"], r["vec_id"]) for r in rows] == [(1, 2), (2, 1)]
     assert nearest_vectors(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_large_shards_are_searched_leaf_by_leaf(monkeypatch):
+    """Queries are compared with a leaf together, not in the small groups that took different ways to it."""
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 64)
+    products = []
+    compare = neighbours._Search._compare
+    monkeypatch.setattr(neighbours._Search, "_compare", lambda self, low, high, asking: (
+        products.append(len(asking)), compare(self, low, high, asking))[1])
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(4000, 32))
+    order, near, far = neighbours._tree(vectors)
+    tree = {"ids": order, "vectors": vectors[order], "near": near, "far": far}
+    asked = np.arange(0, 4000, 10)
+    found = neighbours._Search(tree, vectors[asked], asked, 10, 1.0)
+    expected = brute_force(dict(enumerate(vectors)), list(asked), 10)
+    assert found.found.tolist() == [[i for i, _ in expected[q]] for q in asked]
+    leaves = 64
+    assert len(products) < 4 * leaves
