@@ -110,3 +110,19 @@ def test_the_strict_join_reads_each_line_once(spark):
     bad = names.unionByName(spark.createDataFrame([("five\tname",)], "line string"))
     with pytest.raises(MalformedLineError, match="product line .bad_key., one of 1: 'five"):
         shop.shop_join(lines, bad)
+
+
+def test_one_joined_file_is_put_together_from_sorted_stretches(spark, tmp_path, monkeypatch):
+    from pricepulse.sources import reports
+    sorted_by_writer = []
+    ordered = reports._ordered
+    monkeypatch.setattr(reports, "_ordered", lambda df, *how: (sorted_by_writer.append(df.count()), ordered(df, *how))[1])
+    joined = spark.range(50_000).selectExpr("id % 120 AS product_id", "CAST(id AS string) AS price", "'name' AS product")
+    out = str(tmp_path / "joined")
+    shop.write_joined(joined, out)
+    (part,) = (tmp_path / "joined").glob("part-*")
+    lines = part.read_text().splitlines()
+    keys = [line.split("\t")[0] for line in lines]
+    assert keys == sorted(keys)
+    assert sorted(lines) == sorted(f"{i % 120}\t{i}\tname" for i in range(50_000))
+    assert max(sorted_by_writer) < 100
