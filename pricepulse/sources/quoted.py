@@ -5,6 +5,7 @@ depends on all quotes before it.  So the quotes of each block of a file are
 counted first; running sums then tell for every block whether it begins inside
 a quoted field.  With that, each task cuts its own blocks into records, and
 only the few records that cross a block border are put together afterwards.
+Where the quotes of every line pair up, each line is a record, and none of this is needed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,10 +29,14 @@ class UnpairedQuotesError(ValueError):
     """Raised when a file's quotes do not pair up, so that its records cannot be told apart."""
 
 
+def _quotes(quote: str) -> Column:
+    """How many quotes a line holds."""
+    return F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))
+
+
 def _blocks_begun_inside(lines: DataFrame, quote: str) -> set[tuple[str, int]]:
     """The blocks that begin inside a quoted field; there is at most one entry per line break in quotes at a border."""
-    blocks = lines.groupBy("file", "start").agg(
-        F.sum(F.length("value") - F.length(F.replace("value", F.lit(quote), F.lit("")))).alias("quotes"))
+    blocks = lines.groupBy("file", "start").agg(F.sum(_quotes(quote)).alias("quotes"))
     before = F.sum("quotes").over(Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
     whole = F.sum("quotes").over(Window.partitionBy("file"))
     odd = (blocks.select("file", "start", (F.coalesce(before, F.lit(0)) % 2).alias("inside"), (whole % 2).alias("unpaired"))
@@ -51,15 +56,22 @@ def _block_records(lines: pa.Array, inside: bool, quote: str) -> tuple[pa.Array,
     return pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n"), left.to_pylist()
 
 
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    return records.select(F.regexp_replace("record", "\r$", "").alias("record")).where("record <> ''")
+
+
 def quoted_records(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
     """The records of quoted text files (a file, folder or glob) as column ``record``, empty ones left out.
 
     Quotes inside a quoted field must be doubled and no other field may hold
     one; a file whose quotes do not pair up raises :class:`UnpairedQuotesError`.
-    The records are stored once in the shared work area.
+    If a field holds a line break, the records are stored once in the shared work area.
     """
+    plain = spark.read.option("lineSep", "\n").text(path)
+    if plain.where(_quotes(quote) % 2 == 1).isEmpty():
+        return _without_line_ends(plain.select(F.col("value").alias("record")))
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
-    lines = spark.read.option("lineSep", "\n").text(path).select("value", *place)
+    lines = plain.select("value", *place)
     begun_inside = spark.sparkContext.broadcast(_blocks_begun_inside(lines, quote))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +119,7 @@ def quoted_records(spark: SparkSession, path: str, quote: str = '"') -> DataFram
               .groupBy("file", "number").agg(F.sort_array(F.collect_list(F.struct("start", "record"))).alias("parts"))
               .select(F.array_join("parts.record", "\n").alias("record")))
     records = pieces.where("NOT continues AND NOT opens").select("record").unionByName(joined)
-    return records.select(F.regexp_replace("record", "\r$", "").alias("record")).where("record <> ''")
+    return _without_line_ends(records)
 
 
 def read_quoted(spark: SparkSession, path: str, schema: StructType, sep: str = ";", quote: str = '"',

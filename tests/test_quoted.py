@@ -69,3 +69,16 @@ def test_unpaired_quotes_are_an_error(spark, tmp_path):
 def test_empty_folder_content(spark, tmp_path):
     (tmp_path / "empty.csv").write_bytes(b"")
     assert read_quoted(spark, str(tmp_path), CITIES).count() == 0
+
+
+def test_lines_are_not_stored_again_where_no_field_holds_a_line_break(spark, tmp_path, monkeypatch):
+    from pricepulse.sources import quoted
+    stored = []
+    store = quoted.stored
+    monkeypatch.setattr(quoted, "stored", lambda df, purpose: (stored.append(purpose), store(df, purpose))[1])
+    (tmp_path / "names.csv").write_bytes(b'"a;""b""";1\r\n\r\nplain;2\r\n')
+    assert sorted(tuple(r) for r in read_quoted(spark, str(tmp_path), CITIES).collect()) == [('a;"b"', 1), ("plain", 2)]
+    assert stored == []
+    (tmp_path / "names.csv").write_bytes(b'"a\nb";1\nplain;2\n')
+    assert sorted(tuple(r) for r in read_quoted(spark, str(tmp_path), CITIES).collect()) == [("a\nb", 1), ("plain", 2)]
+    assert stored == ["records"]
